@@ -1,0 +1,20 @@
+"""Joins whose small side is broadcast only after its size has been checked."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a per-file lookup table may have to be broadcast. Beyond it
+# the join falls back to a shuffle join, which adaptive execution splits when
+# one key is hot.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The row count is measured (one cheap job over a narrow projection), so the
+    broadcast never depends on a guess about the data.
+    """
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small.hint("shuffle_hash")
