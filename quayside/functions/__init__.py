@@ -11,10 +11,10 @@ from quayside.functions.casts import (
     strict_double,
     strict_int,
 )
-from quayside.functions.csvtext import csv_fields, field_at
+from quayside.functions.csvtext import csv_record, field_at, with_csv_fields
 from quayside.functions.labels import bucketize, cabin_deck, surname, title
 
 __all__ = [
-    "bucketize", "cabin_deck", "csv_fields", "field_at", "legacy_int",
+    "bucketize", "cabin_deck", "csv_record", "field_at", "with_csv_fields", "legacy_int",
     "lenient_double", "roster_int", "strict_double", "strict_int", "surname", "title",
 ]

@@ -1,38 +1,56 @@
-"""Splitting one RFC 4180 CSV record into its fields, JVM-side.
+"""Splitting one RFC 4180 CSV record into its fields with Spark's CSV parser.
 
 A record is the text of one landed line (it may hold a quoted line break).
-Fields are separated by commas; a field that starts with a double quote runs to
-its closing quote, with doubled quotes standing for one quote. After unquoting,
-an unquoted empty field is NULL and a quoted empty field (``""``) is ``''``.
+``from_csv`` parses it with the same parser and options as the CSV file
+source: comma separated, double-quote quoting with doubled quotes inside, no
+trimming. ``nullValue`` is a character that never occurs, so an unquoted empty
+field is NULL while a quoted empty field (``""``) is ``''``. A record whose
+field count differs from the expected width is flagged in ``_corrupt_record``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One field per match: the field is either a quoted run (inner quotes doubled)
-# or any run of non-comma characters. ``^`` only anchors the start of the
-# record, so quoted line breaks do not start a new field.
-CSV_FIELD_PATTERN = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A null marker that never occurs in text, so "" stays an empty string.
+NEVER_NULL = "\u0001"
+CSV_PARSE_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": NEVER_NULL,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 
-def csv_fields(record: Column | str) -> Column:
-    """Return ``array<string>`` of the unquoted fields of a CSV record."""
-    record = F.col(record) if isinstance(record, str) else record
-    raw = F.regexp_extract_all(record, F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(f == "", F.lit(None).cast("string"))
-        .when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(_inner(f), F.lit('""'), F.lit('"')),
-        )
-        .otherwise(f),
-    )
+def positional_names(width: int) -> list[str]:
+    return [f"_c{i}" for i in range(width)]
 
 
-def _inner(quoted: Column) -> Column:
-    """Text between the outer quotes of a quoted field."""
-    return quoted.substr(F.lit(2), F.length(quoted) - 2)
+def csv_record(record: Column | str, width: int) -> Column:
+    """Struct of ``width`` string fields ``_c0``.. plus ``_corrupt_record`` (set on a wrong field count)."""
+    record = F.col(record) if isinstance(record, str) else record
+    schema = ", ".join(f"{n} string" for n in positional_names(width)) + ", _corrupt_record string"
+    return F.from_csv(record, schema, CSV_PARSE_OPTIONS)
+
+
+def with_csv_fields(df: DataFrame, line: str, width: int, *, keep: list[str] | None = None) -> DataFrame:
+    """Parse ``line`` once per row into ``fields`` (array of ``width`` strings) and ``bad_shape``.
+
+    The parsed struct is produced by exploding a one-element array, which makes
+    it an attribute of its own: the optimizer can then neither copy the parser
+    into every place a field is used nor push filters on fields below the parse,
+    so each line is parsed exactly once.
+    """
+    keep = [c for c in df.columns if c != line] if keep is None else keep
+    parsed = df.select(*keep, F.explode(F.array(csv_record(F.col(line), width))).alias("_rec"))
+    return parsed.select(
+        *keep,
+        F.array(*[F.col("_rec")[n] for n in positional_names(width)]).alias("fields"),
+        F.col("_rec._corrupt_record").isNotNull().alias("bad_shape"),
+    )
 
 
 def field_at(fields: Column, position: Column) -> Column:

@@ -107,18 +107,27 @@ def read_staged_manifests(
     headers: DataFrame,
     file_ids: Sequence[int] | None = None,
     *,
+    check_shape: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Read staged manifest CSV files into file_id plus the twelve raw string columns.
 
+    With ``check_shape`` a boolean ``bad_shape`` column marks records whose
+    field count is not twelve (Spark's CSV source flags them as corrupt).
+
     Spark's CSV source drops the header at the top of each part. ``headers``
     holds (file_id, positions) for files whose header is not the standard
     order (see :func:`quayside.sources.manifests.nonstandard_headers`); their
     values are moved under the right names. ``file_ids`` limits the read to
     the listed files' folders, so other files are never opened.
     """
-    schema = StructType([StructField(c, StringType()) for c in POSITIONAL])
+    fields_schema = [StructField(c, StringType()) for c in POSITIONAL]
+    if check_shape:
+        fields_schema.append(StructField("_corrupt_record", StringType()))
+    schema = StructType(fields_schema)
     reader = _reader(spark, schema, header=True).option("basePath", folder)
+    if check_shape:
+        reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
     paths = file_folders(folder, file_ids) if file_ids is not None else [folder]
     if not paths:
         return spark.createDataFrame([], _manifest_schema(with_file=True))
@@ -127,9 +136,11 @@ def read_staged_manifests(
     fields = F.array(*[F.col(c) for c in POSITIONAL])
     default = F.array(*[F.lit(i + 1) for i in range(len(POSITIONAL))])
     pos = F.coalesce(F.col("positions"), default)
+    shape = [F.col("_corrupt_record").isNotNull().alias("bad_shape")] if check_shape else []
     return raw.select(
         "file_id",
         *[field_at(fields, pos[i]).alias(n) for i, n in enumerate(MANIFEST_COLUMNS)],
+        *shape,
     )
 
 
@@ -216,12 +227,17 @@ def read_csv(
     *,
     header: bool = True,
     multiline: bool = True,
+    check_header: bool = True,
 ) -> DataFrame:
-    """Read CSV with a fixed schema and the standard quoting; types are never inferred."""
+    """Read CSV with a fixed schema and the standard quoting; types are never inferred.
+
+    With ``check_header`` each file's header must name the schema's columns in
+    order, so files with swapped columns fail instead of merging wrongly.
+    """
     opts = dict(CSV_READ_OPTIONS)
     opts["multiLine"] = "true" if multiline else "false"
     reader = spark.read.schema(schema).options(**opts).option("header", "true" if header else "false")
-    if header:
+    if header and check_header:
         reader = reader.option("enforceSchema", "false")
     return reader.csv(folder if isinstance(folder, str) else list(folder))
 

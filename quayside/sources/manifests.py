@@ -13,23 +13,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import MANIFEST_COLUMNS, STANDARD_HEADER
-from quayside.functions.csvtext import csv_fields, field_at
+from quayside.functions.csvtext import field_at, with_csv_fields
+from quayside.operators.partitioning import spread_small_input
 from quayside.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
-_STANDARD_POSITIONS = F.array(*[F.lit(i + 1) for i in range(len(MANIFEST_COLUMNS))])
 
+def _standard_positions() -> F.Column:
+    return F.array(*[F.lit(i + 1) for i in range(len(MANIFEST_COLUMNS))])
 
-def header_positions(header_line) -> F.Column:
-    """For each standard column, its 1-based position in a header line (0 if absent)."""
-    names = csv_fields(header_line)
+
+# Headers are parsed up to this many names; columns listed later are not found.
+HEADER_WIDTH = 64
+
+
+def _positions(names: F.Column) -> F.Column:
+    """For each standard column, its 1-based position in an array of names (0 if absent)."""
     return F.array(*[F.array_position(names, c).cast("int") for c in MANIFEST_COLUMNS])
 
 
+def header_lines(lines: DataFrame, *, nonstandard_only: bool = True) -> DataFrame:
+    """(file_id, line, names) of each file's header (line 1), parsed as CSV."""
+    heads = lines.where(F.col("line_no") == 1)
+    if nonstandard_only:
+        heads = heads.where(F.col("line") != STANDARD_HEADER)
+    parsed = with_csv_fields(heads.select("file_id", "line"), "line", HEADER_WIDTH, keep=["file_id", "line"])
+    return parsed.select("file_id", "line", F.filter("fields", lambda x: x.isNotNull()).alias("names"))
+
+
 def nonstandard_headers(lines: DataFrame) -> DataFrame:
     """(file_id, positions) of the files whose header differs from the standard one."""
     return (
-        lines.where((F.col("line_no") == 1) & (F.col("line") != STANDARD_HEADER))
-        .select("file_id", header_positions(F.col("line")).alias("positions"))
+        header_lines(lines)
+        .select("file_id", _positions(F.col("names")).alias("positions"))
         .dropDuplicates(["file_id"])
     )
 
@@ -46,10 +61,10 @@ def manifest_records(
     Output: file_id, voyage_id, line_no, then the twelve manifest columns as
     nullable strings (values exactly as written, after unquoting). With
     ``files`` given, only files listed there are kept. ``keep_fields`` also
-    returns the split ``fields`` array, for field-count checks.
+    returns ``bad_shape``: the record does not have exactly twelve fields.
     """
     headers = nonstandard_headers(lines)
-    data = lines.where(F.col("line_no") > 1)
+    data = spread_small_input(lines).where(F.col("line_no") > 1)
     if files is not None:
         per_file = files.select("file_id").dropDuplicates(["file_id"]).join(
             headers, "file_id", "left"
@@ -57,14 +72,17 @@ def manifest_records(
         data = data.join(sized_broadcast(per_file, broadcast_rows), "file_id", "inner")
     else:
         data = data.join(sized_broadcast(headers, broadcast_rows), "file_id", "left")
-    fields = csv_fields(F.col("line"))
-    positions = F.coalesce(F.col("positions"), _STANDARD_POSITIONS)
-    parsed = data.select(
-        "file_id", "voyage_id", "line_no", fields.alias("fields"), positions.alias("positions")
+    data = data.select(
+        "file_id",
+        "voyage_id",
+        "line_no",
+        "line",
+        F.coalesce(F.col("positions"), _standard_positions()).alias("positions"),
     )
+    parsed = with_csv_fields(data, "line", len(MANIFEST_COLUMNS))
     cols = [
         field_at(F.col("fields"), F.col("positions")[i]).alias(name)
         for i, name in enumerate(MANIFEST_COLUMNS)
     ]
-    extra = [F.col("fields")] if keep_fields else []
+    extra = [F.col("bad_shape")] if keep_fields else []
     return parsed.select("file_id", "voyage_id", "line_no", *cols, *extra)
