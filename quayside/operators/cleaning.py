@@ -51,3 +51,44 @@ def clean_passengers(records: DataFrame, *, keep: Iterable[str] = ()) -> DataFra
     typed = drop_nulls(typed_passengers(records), ["Age"])
     labelled = with_columns(typed, {"AgeGroup": bucketize(F.col("Age"), AGE_BOUNDS, AGE_LABELS)})
     return labelled.select(*keep, *CLEAN_COLUMNS)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# The cleaning rules restated in DuckDB SQL, used to test the Spark transform.
+
+
+def duckdb_lenient_double(x: str) -> str:
+    t = f"trim({x}, ' ')"
+    return (
+        f"CASE WHEN {t} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
+        f"WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({t} AS DOUBLE) END"
+    )
+
+
+def duckdb_legacy_int(x: str, trim: bool = True) -> str:
+    t = f"trim({x}, ' ')" if trim else x
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
+        f"coalesce(nullif(regexp_extract({t}, '^[+-]?([0-9]*)', 1), ''), '0') AS INTEGER) END"
+    )
+
+
+def duckdb_strict_int(x: str) -> str:
+    t = f"trim({x}, ' ')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+
+
+def duckdb_clean_sql(records_sql: str) -> str:
+    """Clean rows (with file_id, voyage_id, line_no) from a records query."""
+    return (
+        "SELECT file_id, voyage_id, line_no, PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, "
+        "Ticket, Fare, Cabin, Embarked, "
+        "CASE WHEN Age < 18 THEN 'Child' WHEN Age < 60 THEN 'Adult' ELSE 'Senior' END AS AgeGroup "
+        "FROM (SELECT file_id, voyage_id, line_no, PassengerId, "
+        f"{duckdb_legacy_int('Survived')} AS Survived, Pclass, Name, Sex, "
+        f"{duckdb_lenient_double('Age')} AS Age, SibSp, Parch, Ticket, "
+        f"{duckdb_lenient_double('Fare')} AS Fare, Cabin, Embarked FROM ({records_sql})) "
+        "WHERE Age IS NOT NULL"
+    )

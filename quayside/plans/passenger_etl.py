@@ -14,11 +14,11 @@ prunes to one partition folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.cleaning import CLEAN_COLUMNS, clean_passengers
+from quayside.operators.cleaning import CLEAN_COLUMNS, clean_passengers, duckdb_clean_sql
 from quayside.plans.warehouse import partition_summary, replace_table
 from quayside.plans.workspace import Workspace
 from quayside.sources.landing import read_staged_manifests, stage_manifest_files
-from quayside.sources.manifests import manifest_records, nonstandard_headers
+from quayside.sources.manifests import LISTED_RECORDS_SQL, manifest_records, nonstandard_headers
 from quayside.sources.tables import read_table
 
 PASSENGER_TABLE = "passengers"
@@ -108,3 +108,18 @@ def passenger_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame
 def count_clean_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of clean passenger rows (duplicates and re-sent files counted as they are)."""
     return clean_rows(spark, base_dir).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# Written partitioned, a '' class reads back as NULL: both share the NULL partition.
+
+_CLEAN = f"({duckdb_clean_sql(LISTED_RECORDS_SQL)})"
+PASSENGER_TABLE_SQL = (
+    "SELECT PassengerId, Survived, nullif(Pclass, '') AS Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, "
+    f"Cabin, Embarked, AgeGroup FROM {_CLEAN}"
+)
+PASSENGER_ETL_PARTITIONED_SQL = PASSENGER_TABLE_SQL
+FIRST_CLASS_SEX_REPORT_SQL = f"SELECT Sex, count(*) AS count FROM ({PASSENGER_TABLE_SQL}) WHERE Pclass = '1' GROUP BY Sex"
+CLASS_PARTITION_READ_SQL = f"SELECT PassengerId, Sex, Pclass FROM ({PASSENGER_TABLE_SQL}) WHERE Pclass = '1'"
+PASSENGER_PARTITION_SUMMARY_SQL = f"SELECT Pclass, count(*) AS count FROM ({PASSENGER_TABLE_SQL}) GROUP BY Pclass"
+COUNT_CLEAN_PASSENGERS_SQL = f"SELECT count(*) AS row_count FROM {_CLEAN}"

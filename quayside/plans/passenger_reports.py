@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.casts import strict_int
+from quayside.operators.cleaning import duckdb_clean_sql, duckdb_strict_int
 from quayside.functions.labels import cabin_deck, title
 from quayside.operators.grouping import lower_median, survival_aggs
 from quayside.operators.joins import sized_broadcast
 from quayside.operators.sampling import bernoulli_sample
 from quayside.plans.passenger_etl import clean_rows
+from quayside.sources.manifests import LISTED_RECORDS_SQL
 from quayside.sources.tables import read_table
 
 
@@ -243,3 +245,68 @@ def age_group_bucketize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every clean passenger's parsed age and its age group, keyed by (file_id, line_no)."""
     clean = clean_rows(spark, base_dir, keep=("file_id", "line_no"))
     return clean.select("file_id", "line_no", F.col("Age").alias("age"), F.col("AgeGroup").alias("age_group"))
+
+
+# --- reference SQL (DuckDB), one statement per report ---------------------------------
+
+_CLEAN = f"({duckdb_clean_sql(LISTED_RECORDS_SQL)})"
+_SURVIVAL = (
+    "count(*) AS passengers, count(*) FILTER (WHERE Survived = 1) AS survivors, "
+    "CAST(count(*) FILTER (WHERE Survived = 1) AS DOUBLE) / count(*) AS rate"
+)
+_KNOWN_FARE = "Fare IS NOT NULL AND NOT isnan(Fare)"
+
+SURVIVAL_RATE_BY_CLASS_SEX_SQL = f"SELECT Pclass, Sex, {_SURVIVAL} FROM {_CLEAN} GROUP BY Pclass, Sex"
+SURVIVAL_RATE_BY_AGE_GROUP_SQL = f"SELECT AgeGroup, {_SURVIVAL} FROM {_CLEAN} GROUP BY AgeGroup"
+FAMILY_SIZE_SURVIVAL_SQL = (
+    f"SELECT family_size, {_SURVIVAL} FROM (SELECT *, CAST({duckdb_strict_int('SibSp')} + "
+    f"{duckdb_strict_int('Parch')} + 1 AS INTEGER) AS family_size FROM {_CLEAN}) "
+    "WHERE family_size IS NOT NULL GROUP BY family_size"
+)
+TITLE_SURVIVAL_SQL = (
+    f"SELECT title, {_SURVIVAL} FROM (SELECT *, CASE WHEN strpos(trim(Name, ' '), ', ') > 0 "
+    "AND strpos(substr(trim(Name, ' '), strpos(trim(Name, ' '), ', ') + 2), '.') > 0 "
+    "THEN split_part(substr(trim(Name, ' '), strpos(trim(Name, ' '), ', ') + 2), '.', 1) END AS title "
+    f"FROM {_CLEAN}) GROUP BY title"
+)
+FARE_STATS_BY_CLASS_SQL = (
+    "SELECT Pclass, count(*) AS passengers, min(Fare) AS min_fare, max(Fare) AS max_fare, "
+    f"avg(Fare) AS avg_fare, sum(Fare) AS total_fare FROM {_CLEAN} WHERE {_KNOWN_FARE} GROUP BY Pclass"
+)
+AGE_HISTOGRAM_SQL = (
+    "SELECT CAST(5 * floor(Age / 5) AS INTEGER) AS bin_start, count(*) AS count "
+    f"FROM {_CLEAN} WHERE NOT isnan(Age) GROUP BY 1"
+)
+CLASS_SEX_ROLLUP_SQL = (
+    "SELECT CAST(CASE grouping(Pclass, Sex) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS INTEGER) AS level, "
+    f"Pclass, Sex, count(*) AS count FROM {_CLEAN} GROUP BY ROLLUP (Pclass, Sex)"
+)
+TOP_FARES_PER_CLASS_SQL = (
+    "SELECT Pclass, CAST(rank AS INTEGER) AS rank, PassengerId, Name, Fare FROM ("
+    "SELECT Pclass, PassengerId, Name, Fare, row_number() OVER (PARTITION BY Pclass "
+    "ORDER BY Fare DESC, PassengerId ASC NULLS LAST, Name ASC NULLS LAST) AS rank "
+    f"FROM {_CLEAN} WHERE {_KNOWN_FARE}) WHERE rank <= 10"
+)
+CABIN_DECK_SUMMARY_SQL = (
+    "SELECT deck, Pclass, count(*) AS passengers, count(*) FILTER (WHERE Survived = 1) AS survivors FROM ("
+    "SELECT *, CASE WHEN length(trim(Cabin, ' ')) > 0 THEN upper(substr(trim(Cabin, ' '), 1, 1)) END AS deck "
+    f"FROM {_CLEAN}) WHERE deck IS NOT NULL GROUP BY deck, Pclass"
+)
+EMBARKED_PORT_SUMMARY_SQL = (
+    "SELECT p.port_code, p.port_name, p.country, count(*) AS passengers, "
+    f"count(*) FILTER (WHERE c.Survived = 1) AS survivors FROM {_CLEAN} c "
+    "LEFT JOIN ports p ON p.port_code = upper(trim(c.Embarked, ' ')) GROUP BY 1, 2, 3"
+)
+PASSENGER_WITH_COLUMNS_SQL = (
+    "SELECT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked, "
+    f"AgeGroup, CAST({duckdb_strict_int('SibSp')} + {duckdb_strict_int('Parch')} + 1 AS INTEGER) AS family_size, "
+    f"coalesce({_KNOWN_FARE}, false) AS fare_known FROM {_CLEAN}"
+)
+VOYAGE_MANIFEST_SUMMARY_SQL = (
+    "SELECT c.voyage_id, v.voyage_code, count(*) AS passengers, "
+    "count(*) FILTER (WHERE c.Survived = 1) AS survivors, "
+    "avg(c.Fare) FILTER (WHERE c.Fare IS NOT NULL AND NOT isnan(c.Fare)) AS avg_fare, "
+    "quantile_disc(c.Age, 0.5) FILTER (WHERE NOT isnan(c.Age)) AS median_age "
+    f"FROM {_CLEAN} c LEFT JOIN voyages v ON v.voyage_id = c.voyage_id GROUP BY c.voyage_id, v.voyage_code"
+)
+AGE_GROUP_BUCKETIZE_SQL = f"SELECT file_id, line_no, Age AS age, AgeGroup AS age_group FROM {_CLEAN}"

@@ -14,7 +14,7 @@ from quayside.operators.dedup import latest_per_key
 from quayside.plans.warehouse import create_table, table_comment
 from quayside.plans.workspace import Workspace
 from quayside.sources.landing import stage_text_files
-from quayside.sources.roster import is_bad_line, parse_people, people_rows
+from quayside.sources.roster import PEOPLE_ROWS_SQL, is_bad_line, parse_people, people_rows
 from quayside.sources.tables import read_table
 
 PEOPLE_TABLE = "people"
@@ -112,3 +112,25 @@ def roster_age_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("age").alias("max_age"),
         F.avg("age").alias("avg_age"),
     )
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+
+ROSTER_TEXT_TABLE_SQL = PEOPLE_ROWS_SQL
+ROSTER_INGEST_DELIMITED_SQL = f"SELECT id, name, age FROM ({PEOPLE_ROWS_SQL})"
+ROSTER_LOAD_APPEND_TWICE_SQL = f"{ROSTER_INGEST_DELIMITED_SQL} UNION ALL {ROSTER_INGEST_DELIMITED_SQL}"
+CREATE_TABLE_IF_MISSING_SQL = ROSTER_INGEST_DELIMITED_SQL
+ROSTER_BAD_LINES_REPORT_SQL = (
+    "SELECT l.file_id, l.file_name, count(*) AS lines, count(*) FILTER (WHERE trim(l.line, ' ') = '' "
+    "OR len(string_split(l.line, chr(9))) <> 3 OR p.id IS NULL OR p.age IS NULL) AS bad_lines "
+    f"FROM roster_lines l JOIN ({PEOPLE_ROWS_SQL}) p ON p.file_id = l.file_id AND p.line_no = l.line_no "
+    "GROUP BY l.file_id, l.file_name"
+)
+ROSTER_DEDUP_PEOPLE_SQL = (
+    "SELECT id, arg_max_null(name, (file_id, line_no)) AS name, arg_max_null(age, (file_id, line_no)) AS age "
+    f"FROM ({PEOPLE_ROWS_SQL}) WHERE id IS NOT NULL GROUP BY id"
+)
+ROSTER_AGE_SUMMARY_SQL = (
+    "SELECT count(*) AS people, count(age) AS with_age, min(age) AS min_age, max(age) AS max_age, "
+    f"avg(age) AS avg_age FROM ({ROSTER_DEDUP_PEOPLE_SQL})"
+)

@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 
 from quayside import MANIFEST_COLUMNS
 from quayside.functions.casts import strict_double, strict_int
-from quayside.operators.cleaning import CLEAN_COLUMNS
+from quayside.operators.cleaning import (
+    CLEAN_COLUMNS,
+    duckdb_clean_sql,
+    duckdb_lenient_double,
+    duckdb_strict_int,
+)
 from quayside.operators.joins import sized_broadcast
 from quayside.plans.passenger_etl import (
+    PASSENGER_TABLE_SQL,
     clean_rows,
     listed_file_ids,
     manifest_inputs,
@@ -35,7 +41,7 @@ from quayside.plans.warehouse import (
 )
 from quayside.plans.workspace import Workspace
 from quayside.sources.landing import read_csv, read_staged_manifests, stage_csv, stage_manifest_files
-from quayside.sources.manifests import nonstandard_headers
+from quayside.sources.manifests import LISTED_RECORDS_SQL, duckdb_csv_fields, nonstandard_headers
 from quayside.sources.roster import people_rows
 from quayside.sources.tables import read_table
 
@@ -203,3 +209,53 @@ def warehouse_table_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     run_typed_load(spark, lines, files, ws, stage=False)
     ingest_roster(spark, read_table(spark, base_dir, "roster_lines"), ws)
     return table_inventory(spark, ws.namespace)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+
+
+def _typed_sql() -> str:
+    fields = duckdb_csv_fields("line")
+    recs = (
+        "SELECT d.file_id, len(d.fields) AS width, "
+        + ", ".join(f"d.fields[list_position(h.names, '{c}')] AS {c}" for c in MANIFEST_COLUMNS)
+        + f" FROM (SELECT file_id, {fields} AS fields FROM manifest_lines WHERE line_no > 1) d"
+        + f" LEFT JOIN (SELECT file_id, {fields} AS names FROM manifest_lines WHERE line_no = 1) h"
+        + " ON h.file_id = d.file_id WHERE d.file_id IN (SELECT file_id FROM manifest_files)"
+    )
+
+    def typed(c: str) -> str:
+        if c in INT_COLUMNS:
+            return duckdb_strict_int(c)
+        if c in DOUBLE_COLUMNS:
+            return duckdb_lenient_double(c)
+        return c
+
+    fails = " OR ".join(
+        f"({c} IS NOT NULL AND ({typed(c)}) IS NULL)" for c in MANIFEST_COLUMNS if c in INT_COLUMNS | DOUBLE_COLUMNS
+    )
+    checked = (
+        "SELECT file_id, " + ", ".join(f"{typed(c)} AS {c}" for c in MANIFEST_COLUMNS)
+        + f", (width <> 12 OR {fails}) AS fails FROM ({recs})"
+    )
+    return (
+        "SELECT " + ", ".join(MANIFEST_COLUMNS) + f" FROM ({checked}) c WHERE c.file_id NOT IN "
+        f"(SELECT file_id FROM ({checked}) WHERE fails)"
+    )
+
+
+PASSENGER_TYPED_LOAD_SQL = _typed_sql()
+PASSENGER_INSERT_SELECT_SQL = (
+    f"SELECT * FROM ({PASSENGER_TYPED_LOAD_SQL}) WHERE Pclass = 1 UNION ALL SELECT * FROM ({PASSENGER_TYPED_LOAD_SQL})"
+)
+DROP_EXTERNAL_TABLE_SQL = "SELECT false AS table_exists, count(*) AS file_rows FROM manifest_lines WHERE line_no > 1"
+_CLEAN_COLS = ", ".join(CLEAN_COLUMNS)
+PASSENGER_STAGE_CSV_SQL = f"SELECT {_CLEAN_COLS} FROM ({duckdb_clean_sql(LISTED_RECORDS_SQL)})"
+PASSENGER_TABLE_REPLACE_SQL = (
+    f"SELECT * FROM ({PASSENGER_TABLE_SQL}) WHERE Pclass IS NULL OR Pclass <> '3'"
+)
+WAREHOUSE_TABLE_INVENTORY_SQL = (
+    f"SELECT 'passengers' AS table_name, count(*) AS row_count FROM ({PASSENGER_TABLE_SQL}) UNION ALL "
+    f"SELECT 'passengers_typed', count(*) FROM ({PASSENGER_TYPED_LOAD_SQL}) UNION ALL "
+    "SELECT 'people', count(*) FROM roster_lines"
+)

@@ -15,7 +15,7 @@ from quayside.operators.joins import sized_broadcast
 from quayside.plans.manifest_checks import records_per_file
 from quayside.plans.warehouse import replace_table
 from quayside.plans.workspace import Workspace
-from quayside.sources.manifests import manifest_records
+from quayside.sources.manifests import MANIFEST_RECORDS_SQL, manifest_records
 from quayside.sources.tables import read_table
 from quayside import MANIFEST_COLUMNS
 
@@ -220,3 +220,64 @@ def manifest_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = merge_current(None, manifest_records(lines), files)
     replace_table(merged, name)
     return spark.table(name).select(*UPSERT_COLUMNS)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_RECORDS = f"({MANIFEST_RECORDS_SQL})"
+_PID = "nullif(trim(PassengerId, ' '), '')"
+_UTC = "AT TIME ZONE 'UTC'"
+
+PASSENGERS_PER_VOYAGE_SQL = (
+    "SELECT r.voyage_id, v.ship_name, v.origin_port, v.departed_at, r.records, r.files FROM "
+    f"(SELECT voyage_id, count(*) AS records, count(DISTINCT file_id) AS files FROM {_RECORDS} GROUP BY voyage_id) r "
+    "LEFT JOIN voyages v ON v.voyage_id = r.voyage_id"
+)
+VOYAGE_MONTHLY_VOLUME_SQL = (
+    f"SELECT CAST(date_trunc('month', v.departed_at {_UTC}) AS DATE) AS month, count(DISTINCT r.voyage_id) AS voyages, "
+    f"count(*) AS records FROM {_RECORDS} r JOIN voyages v ON v.voyage_id = r.voyage_id GROUP BY 1"
+)
+VOYAGE_OVERBOOKING_SQL = (
+    "SELECT v.voyage_id, v.voyage_code, v.berths, p.passengers, p.passengers - v.berths AS excess FROM voyages v "
+    f"JOIN (SELECT voyage_id, count(DISTINCT {_PID}) AS passengers FROM {_RECORDS} GROUP BY voyage_id) p "
+    "ON p.voyage_id = v.voyage_id WHERE p.passengers > v.berths"
+)
+SURNAME_GROUPS_PER_VOYAGE_SQL = (
+    "SELECT voyage_id, surname, count(DISTINCT PassengerId) AS passengers FROM (SELECT voyage_id, PassengerId, "
+    "CASE WHEN strpos(trim(Name, ' '), ',') > 0 THEN split_part(trim(Name, ' '), ',', 1) END AS surname "
+    f"FROM {_RECORDS}) WHERE surname IS NOT NULL GROUP BY voyage_id, surname HAVING count(DISTINCT PassengerId) >= 5"
+)
+TICKET_GROUP_SIZES_SQL = (
+    "SELECT size, count(*) AS parties FROM (SELECT voyage_id, Ticket, count(*) AS size FROM ("
+    "SELECT voyage_id, PassengerId, arg_max_null(Ticket, (file_id, line_no)) AS Ticket "
+    f"FROM {_RECORDS} WHERE PassengerId IS NOT NULL GROUP BY voyage_id, PassengerId) "
+    "WHERE Ticket IS NOT NULL GROUP BY voyage_id, Ticket) GROUP BY size"
+)
+_LATE = (
+    "CASE WHEN v.arrived_at IS NOT NULL THEN f.landed_at > v.arrived_at "
+    "ELSE f.landed_at > v.departed_at + INTERVAL 30 DAY END"
+)
+LATE_FILE_REPORT_SQL = (
+    "SELECT f.file_id, f.voyage_id, f.landed_at, "
+    "CAST(floor((epoch_us(f.landed_at) - epoch_us(v.departed_at)) / 86400000000.0) AS INTEGER) AS delay_days "
+    f"FROM manifest_files f JOIN voyages v ON v.voyage_id = f.voyage_id WHERE {_LATE}"
+)
+OFFICE_DELIVERY_SUMMARY_SQL = (
+    "SELECT f.office, count(*) AS files, count(f.replaces_file_id) AS resends, "
+    f"count(*) FILTER (WHERE coalesce({_LATE}, false)) AS late, "
+    "count(*) FILTER (WHERE f.declared_rows IS NULL) AS undeclared "
+    "FROM manifest_files f LEFT JOIN voyages v ON v.voyage_id = f.voyage_id GROUP BY f.office"
+)
+DAILY_LANDING_VOLUME_SQL = (
+    f"SELECT CAST(f.landed_at {_UTC} AS DATE) AS day, count(*) AS files, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS records "
+    "FROM manifest_files f LEFT JOIN (SELECT file_id, count(*) AS n FROM manifest_lines WHERE line_no > 1 "
+    "GROUP BY file_id) r ON r.file_id = f.file_id GROUP BY 1"
+)
+MANIFEST_LATEST_UPSERT_SQL = (
+    "SELECT voyage_id, PassengerId, "
+    + ", ".join(f"arg_max_null({c}, (landed_at, file_id, line_no)) AS {c}" for c in MANIFEST_COLUMNS[1:] + ["file_id", "landed_at"])
+    + f" FROM (SELECT r.*, {_PID.replace('PassengerId', 'r.PassengerId')} AS pid, f.landed_at FROM {_RECORDS} r "
+    "JOIN manifest_files f ON f.file_id = r.file_id WHERE r.file_id NOT IN "
+    "(SELECT replaces_file_id FROM manifest_files WHERE replaces_file_id IS NOT NULL)) "
+    "WHERE pid IS NOT NULL GROUP BY voyage_id, pid"
+).replace("SELECT voyage_id, PassengerId, ", "SELECT voyage_id, pid AS PassengerId, ", 1)

@@ -86,3 +86,32 @@ def manifest_records(
     ]
     extra = [F.col("bad_shape")] if keep_fields else []
     return parsed.select("file_id", "voyage_id", "line_no", *cols, *extra)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# The same records stated independently in DuckDB SQL, used to test the Spark
+# plan: fields are cut with a regular expression instead of the CSV parser.
+
+
+def duckdb_csv_fields(expr: str) -> str:
+    """DuckDB expression: the unquoted fields of a CSV record (unquoted empty NULL, \"\" empty)."""
+    return (
+        "list_transform(regexp_extract_all(',' || " + expr + ", ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+        "lambda f: CASE WHEN f = '' THEN NULL "
+        "WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
+        "THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)"
+    )
+
+
+MANIFEST_RECORDS_SQL = (
+    "SELECT d.file_id, d.voyage_id, d.line_no, "
+    + ", ".join(f"d.fields[list_position(h.names, '{c}')] AS {c}" for c in MANIFEST_COLUMNS)
+    + " FROM (SELECT file_id, voyage_id, line_no, "
+    + duckdb_csv_fields("line")
+    + " AS fields FROM manifest_lines WHERE line_no > 1) d"
+    + " LEFT JOIN (SELECT file_id, "
+    + duckdb_csv_fields("line")
+    + " AS names FROM manifest_lines WHERE line_no = 1) h ON h.file_id = d.file_id"
+)
+
+LISTED_RECORDS_SQL = f"SELECT * FROM ({MANIFEST_RECORDS_SQL}) WHERE file_id IN (SELECT file_id FROM manifest_files)"

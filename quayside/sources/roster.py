@@ -45,3 +45,26 @@ def is_bad_line(line: Column | str) -> Column:
     fields = F.split(line, "\t", -1)
     id_, _, age = parse_people(line)
     return (F.trim(line) == "") | (F.size(fields) != 3) | id_.isNull() | age.isNull()
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# The text-table parse restated in DuckDB SQL, used to test the Spark plan.
+
+
+def _duckdb_field(i: int) -> str:
+    return f"nullif(string_split(line, chr(9))[{i}], '\\N')"
+
+
+def _duckdb_roster_int(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        f"THEN TRY_CAST(regexp_extract({x}, '^([+-]?)', 1) || "
+        f"coalesce(nullif(regexp_extract({x}, '^[+-]?([0-9]*)', 1), ''), '0') AS INTEGER) END"
+    )
+
+
+PEOPLE_ROWS_SQL = (
+    "SELECT file_id, line_no, "
+    f"{_duckdb_roster_int(_duckdb_field(1))} AS id, {_duckdb_field(2)} AS name, "
+    f"{_duckdb_roster_int(_duckdb_field(3))} AS age FROM roster_lines"
+)
