@@ -5,59 +5,65 @@ members are in one component when a chain of shared keys joins them. The
 graph is kept as member-key edges, never as member-member pairs, so a key
 shared by a million members costs a million edges, not a trillion pairs.
 
-Labels propagate by alternating two aggregates: each key takes the smallest
-label of its members, then each member the smallest label of its keys. Both
-steps are ``groupBy(...).agg(min)``, pre-aggregated before the shuffle, so a
-hot key does not stall one task. The loop ends when no label changes; the
-edge table's lineage is cut with a reliable checkpoint every few rounds.
+Every member starts labelled with its own id. Each round
+
+1. each key takes the smallest label of its members, and each member the
+   smallest label of its keys (two ``groupBy(...).agg(min)`` steps, partially
+   aggregated before the shuffle, so a hot key does not stall one task);
+2. each member then also takes its label's label (pointer jumping), which
+   shortens long chains in few rounds.
+
+Labels are always ids of members of the same component, so the smallest id
+of each component spreads to all of it. The edge table is written once and
+each round's labels are written as a table in the shared work folder, so no
+round recomputes the input and the plan never grows from round to round.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
-
 
 def connected_components(
     edges: DataFrame,
     member: list[str],
     key: list[str],
-    label: str,
+    id_col: str,
+    work_dir: str,
     *,
-    max_rounds: int = 200,
+    scope: list[str] = (),
+    max_rounds: int = 1000,
 ) -> DataFrame:
-    """Label every member with the smallest ``label`` value in its component.
+    """Label every member with the smallest ``id_col`` value in its component.
 
-    ``edges`` holds member columns, key columns and the member's own ``label``
-    value. Returns member columns plus ``component`` (the smallest label).
-    Members must be identified by ``member``; keys are only meaningful within
-    the columns they share with members (e.g. a voyage).
+    ``edges`` holds member columns and key columns; ``id_col`` is the member
+    column whose value names the member (its label), and ``scope`` the member
+    columns shared by everything in one component (e.g. the voyage), so that a
+    label plus the scope identifies a member. Returns member columns plus
+    ``component``.
     """
     spark = edges.sparkSession
-    e = edges.select(*member, *key, F.col(label).alias("lbl")).dropDuplicates(member + key)
-    labels = e.groupBy(*member).agg(F.min("lbl").alias("lbl"))
-    links = e.select(*member, *key)
-    previous = None
-    for rounds in range(1, max_rounds + 1):
+    root = f"{work_dir.rstrip('/')}/components-{uuid.uuid4().hex[:12]}"
+    scope = list(scope)
+    cols = list(dict.fromkeys([*member, *key]))
+    edges.select(*cols).dropDuplicates(cols).write.parquet(f"{root}/edges")
+    links = spark.read.parquet(f"{root}/edges")
+    labels = links.select(*member).distinct().withColumn("lbl", F.col(id_col))
+    for rnd in range(max_rounds):
         key_lbl = links.join(labels, member).groupBy(*key).agg(F.min("lbl").alias("klbl"))
-        new = (
-            links.join(key_lbl, key)
-            .groupBy(*member)
-            .agg(F.min("klbl").alias("nlbl"))
-            .join(labels, member)
-            .select(*member, F.least("lbl", "nlbl").alias("lbl"), (F.col("nlbl") < F.col("lbl")).alias("chg"))
+        reached = links.join(key_lbl, key).groupBy(*member).agg(F.min("klbl").alias("nlbl"))
+        hop = labels.join(reached, member).select(*member, "lbl", F.least("lbl", "nlbl").alias("mid"))
+        parent = labels.select(*scope, F.col(id_col).alias("mid"), F.col("lbl").alias("plbl"))
+        jumped = hop.join(parent, [*scope, "mid"], "left").select(
+            *member,
+            F.least("mid", F.coalesce("plbl", "mid")).alias("new"),
+            "lbl",
         )
-        if rounds % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
-        changed = new.where("chg").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.select(*member, "lbl")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("lbl", "component")
+        path = f"{root}/round={rnd}"
+        jumped.select(*member, F.col("new").alias("lbl"), (F.col("new") < F.col("lbl")).alias("chg")).write.parquet(path)
+        written = spark.read.parquet(path)
+        labels = written.select(*member, "lbl")
+        if written.where("chg").isEmpty():
+            return labels.withColumnRenamed("lbl", "component")
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

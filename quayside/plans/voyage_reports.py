@@ -128,8 +128,15 @@ def travel_group_edges(records: DataFrame) -> DataFrame:
 
 def travel_group_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Travel groups: passengers linked through a shared ticket or cabin on one voyage."""
-    edges = travel_group_edges(_records(spark, base_dir)).withColumn("label", F.col("PassengerId"))
-    comp = connected_components(edges, ["voyage_id", "PassengerId"], ["voyage_id", "kind", "token"], "label")
+    edges = travel_group_edges(_records(spark, base_dir))
+    comp = connected_components(
+        edges,
+        ["voyage_id", "PassengerId"],
+        ["voyage_id", "kind", "token"],
+        "PassengerId",
+        Workspace(spark, "travel_groups").path("components"),
+        scope=["voyage_id"],
+    )
     sizes = comp.groupBy("voyage_id", "component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, ["voyage_id", "component"]).select(
         "voyage_id", "PassengerId", F.col("component").alias("group_id"), "size"

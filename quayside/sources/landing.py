@@ -47,11 +47,13 @@ def stage_text_files(
     order: str = "line_no",
     header: bool = False,
     chunk_lines: int = DEFAULT_CHUNK_LINES,
+    mode: str = "overwrite",
 ) -> None:
     """Write each ``key`` group of ``lines`` as a folder of text files in ``order``.
 
     With ``header`` the line with ``order == 1`` is the file's header and is
-    repeated at the top of every part. The folder is replaced on a rerun.
+    repeated at the top of every part. By default the folder is replaced on a
+    rerun; ``mode="append"`` adds newly landed files next to earlier ones.
     """
     if header:
         data = lines.where(F.col(order) > 1).withColumn(
@@ -78,7 +80,7 @@ def stage_text_files(
         rows.repartition(key, "chunk")
         .sortWithinPartitions(key, "chunk", order)
         .select(key, "chunk", "line")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy(key, "chunk")
         .text(folder)
     )
@@ -149,30 +151,33 @@ def _manifest_schema(with_file: bool) -> StructType:
     return StructType(fields + [StructField(c, StringType()) for c in MANIFEST_COLUMNS])
 
 
-def read_manifest_csv(
-    spark: SparkSession,
-    paths: Sequence[str],
-    *,
-    base_path: str | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Read manifest CSV files whose headers are only known from the files themselves.
+def positional_manifest_schema(partition_columns: Sequence[tuple[str, str]] = ()) -> StructType:
+    """Twelve positional string columns, plus any partition columns of the landing layout."""
+    fields = [StructField(c, StringType()) for c in POSITIONAL]
+    for name, type_name in partition_columns:
+        fields.append(StructField(name, StringType() if type_name == "string" else _type(type_name)))
+    return StructType(fields)
 
-    Every file (part) is read whole by one task in line order (multi-line CSV is
-    not split), so its first row is its header. Headers are found per path with
-    one small aggregate, checked to name columns, and joined back (broadcast
-    after a size check) to put each value under its column's name.
-    Output: ``_path``, ``header`` (the header fields), then the twelve columns.
+
+def _type(type_name: str):
+    from pyspark.sql.types import IntegerType, LongType
+
+    return {"bigint": LongType(), "int": IntegerType()}[type_name]
+
+
+def values_by_own_header(raw: DataFrame, *, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Put each value of positionally read CSV rows under the name its file's header gives.
+
+    ``raw`` must come straight from a multi-line CSV scan (header not skipped):
+    such files are never split, so each file is read whole by one task in line
+    order and its first row is its header. Headers are found per file with one
+    small aggregate and joined back (broadcast after a size check).
+    Output: every non-positional column of ``raw``, ``header`` (the header
+    fields), then the twelve manifest columns.
     """
-    schema = StructType([StructField(c, StringType()) for c in POSITIONAL])
-    reader = _reader(spark, schema, header=False)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    raw = reader.csv(list(paths)).select(
-        *POSITIONAL,
-        F.col("_metadata.file_path").alias("_path"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
+    other = [c for c in raw.columns if c not in POSITIONAL and c != "_path"]
+    path = F.col("_path") if "_path" in raw.columns else F.col("_metadata.file_path")
+    raw = raw.select(*POSITIONAL, *other, path.alias("_path"), F.monotonically_increasing_id().alias("_seq"))
     fields = F.array(*[F.col(c) for c in POSITIONAL])
     heads = raw.groupBy("_path").agg(
         F.min_by(fields, F.col("_seq")).alias("header"), F.min("_seq").alias("_head_seq")
@@ -181,20 +186,30 @@ def read_manifest_csv(
         "_path",
         "header",
         "_head_seq",
-        F.array(*[F.array_position("header", c).cast("int") for c in MANIFEST_COLUMNS]).alias(
-            "positions"
-        ),
-    )
-    data = raw.join(sized_broadcast(heads, broadcast_rows), "_path").where(
-        F.col("_seq") != F.col("_head_seq")
+        F.array(*[F.array_position("header", c).cast("int") for c in MANIFEST_COLUMNS]).alias("positions"),
     )
+    data = raw.join(sized_broadcast(heads, broadcast_rows), "_path").where(F.col("_seq") != F.col("_head_seq"))
     return data.select(
-        "_path",
+        *other,
         "header",
         *[field_at(fields, F.col("positions")[i]).alias(n) for i, n in enumerate(MANIFEST_COLUMNS)],
     )
 
 
+def read_manifest_csv(
+    spark: SparkSession,
+    paths: Sequence[str],
+    *,
+    base_path: str | None = None,
+    partition_columns: Sequence[tuple[str, str]] = (("file_id", "bigint"), ("chunk", "int")),
+) -> DataFrame:
+    """Read manifest CSV files whose headers are only known from the files themselves."""
+    reader = _reader(spark, positional_manifest_schema(partition_columns), header=False)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    return values_by_own_header(reader.csv(list(paths)))
+
+
 def header_names_all_columns(header: F.Column) -> F.Column:
     """True when a header array holds exactly the twelve manifest names, in any order."""
     return (F.size(header) == len(MANIFEST_COLUMNS)) & (
