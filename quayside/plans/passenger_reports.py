@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.casts import strict_int
+from quayside.operators.classifier import fit_and_score
 from quayside.operators.cleaning import duckdb_clean_sql, duckdb_strict_int
 from quayside.functions.labels import cabin_deck, title
 from quayside.operators.grouping import lower_median, survival_aggs
@@ -247,6 +248,11 @@ def age_group_bucketize(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.select("file_id", "line_no", F.col("Age").alias("age"), F.col("AgeGroup").alias("age_group"))
 
 
+def survival_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train a survival classifier on clean rows; score the held-out fifth."""
+    return fit_and_score(clean_rows(spark, base_dir, keep=("file_id", "line_no")))
+
+
 # --- reference SQL (DuckDB), one statement per report ---------------------------------
 
 _CLEAN = f"({duckdb_clean_sql(LISTED_RECORDS_SQL)})"
