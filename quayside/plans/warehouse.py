@@ -66,7 +66,7 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     db, table = split_name(name)
-    return spark.catalog.tableExists(table, db)
+    return spark.catalog.tableExists(f"{quote_ident(db)}.{quote_ident(table)}")
 
 
 def drop_table(spark: SparkSession, name: str, *, if_exists: bool = True) -> None:
@@ -140,7 +140,7 @@ def table_inventory(spark: SparkSession, db: str) -> DataFrame:
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     db, table = split_name(name)
-    return [c.name for c in spark.catalog.listColumns(table, db) if c.isPartition]
+    return [c.name for c in spark.catalog.listColumns(f"{quote_ident(db)}.{quote_ident(table)}") if c.isPartition]
 
 
 def partition_summary(spark: SparkSession, name: str) -> DataFrame:
