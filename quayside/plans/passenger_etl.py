@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 from quayside.operators.cleaning import CLEAN_COLUMNS, clean_passengers, duckdb_clean_sql
 from quayside.plans.warehouse import partition_summary, replace_table
 from quayside.plans.workspace import Workspace
-from quayside.sources.landing import read_staged_manifests, stage_manifest_files
-from quayside.sources.manifests import LISTED_RECORDS_SQL, manifest_records, nonstandard_headers
+from quayside import MANIFEST_COLUMNS
+from quayside.sources.landing import (
+    file_folders,
+    header_names_all_columns,
+    read_manifest_csv,
+    read_staged_manifests,
+    stage_manifest_files,
+)
+from quayside.sources.manifests import LISTED_RECORDS_SQL, MANIFEST_RECORDS_SQL, manifest_records, nonstandard_headers
 from quayside.sources.tables import read_table
 
 PASSENGER_TABLE = "passengers"
@@ -105,6 +112,50 @@ def passenger_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame
     return partition_summary(spark, name)
 
 
+def stage_and_scan_manifests(
+    spark: SparkSession, lines: DataFrame, ws: Workspace, file_ids: list[int] | None = None
+) -> DataFrame:
+    """Stage every landed file, then scan the listed ones (all when None) as CSV with their own headers.
+
+    Returns file_id, ``header`` (the header fields) and the twelve raw string columns.
+    """
+    landing = ws.path("landing", "manifests")
+    stage_manifest_files(lines, landing)
+    paths = [landing] if file_ids is None else file_folders(landing, file_ids)
+    if not paths:
+        return read_manifest_csv(spark, [landing], base_path=landing).where(F.lit(False)).drop("chunk")
+    return read_manifest_csv(spark, paths, base_path=landing).drop("chunk")
+
+
+def manifest_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every data record of every landed manifest file, scanned as CSV into twelve string columns."""
+    lines, _ = manifest_inputs(spark, base_dir)
+    return stage_and_scan_manifests(spark, lines, Workspace(spark, "manifest_scan")).select(*MANIFEST_COLUMNS)
+
+
+def files_landed_between(files: DataFrame, from_day: str, to_day: str) -> DataFrame:
+    """Inventory rows whose UTC landing date lies in [from_day, to_day]."""
+    day = F.to_date(F.expr("to_utc_timestamp(landed_at, current_timezone())"))
+    return files.where(day.between(F.to_date(F.lit(from_day)), F.to_date(F.lit(to_day))))
+
+
+def manifest_scan_listed_files(
+    spark: SparkSession, base_dir: str, from_day: str = "2024-04-01", to_day: str = "2024-04-30"
+) -> DataFrame:
+    """Raw records of the files that landed in a day range; other files are never opened.
+
+    Each listed file's header must name the twelve manifest columns (in any
+    order); a file that does not is reported and the scan stops.
+    """
+    lines, files = manifest_inputs(spark, base_dir)
+    ids = listed_file_ids(files_landed_between(files, from_day, to_day))
+    scan = stage_and_scan_manifests(spark, lines, Workspace(spark, "listed_scan"), ids)
+    bad = scan.where(~header_names_all_columns(F.col("header"))).select("file_id").distinct().limit(20).collect()
+    if bad:
+        raise ValueError(f"manifest files whose header does not name the twelve columns: {[r[0] for r in bad]}")
+    return scan.select("file_id", *MANIFEST_COLUMNS)
+
+
 def count_clean_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of clean passenger rows (duplicates and re-sent files counted as they are)."""
     return clean_rows(spark, base_dir).agg(F.count(F.lit(1)).alias("row_count"))
@@ -123,3 +174,9 @@ FIRST_CLASS_SEX_REPORT_SQL = f"SELECT Sex, count(*) AS count FROM ({PASSENGER_TA
 CLASS_PARTITION_READ_SQL = f"SELECT PassengerId, Sex, Pclass FROM ({PASSENGER_TABLE_SQL}) WHERE Pclass = '1'"
 PASSENGER_PARTITION_SUMMARY_SQL = f"SELECT Pclass, count(*) AS count FROM ({PASSENGER_TABLE_SQL}) GROUP BY Pclass"
 COUNT_CLEAN_PASSENGERS_SQL = f"SELECT count(*) AS row_count FROM {_CLEAN}"
+MANIFEST_CSV_SCAN_SQL = f"SELECT {', '.join(MANIFEST_COLUMNS)} FROM ({MANIFEST_RECORDS_SQL})"
+MANIFEST_SCAN_LISTED_FILES_SQL = (
+    f"SELECT file_id, {', '.join(MANIFEST_COLUMNS)} FROM ({MANIFEST_RECORDS_SQL}) WHERE file_id IN "
+    "(SELECT file_id FROM manifest_files WHERE CAST(landed_at AT TIME ZONE 'UTC' AS DATE) "
+    "BETWEEN DATE '2024-04-01' AND DATE '2024-04-30')"
+)
