@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.cleaning import CLEAN_COLUMNS, clean_passengers, duckdb_clean_sql
+from quayside.operators.joins import sized_broadcast
 from quayside.plans.warehouse import partition_summary, replace_table
 from quayside.plans.workspace import Workspace
 from quayside import MANIFEST_COLUMNS
@@ -46,11 +47,31 @@ def clean_rows(spark: SparkSession, base_dir: str, *, keep: tuple[str, ...] = ()
     return clean_passengers(manifest_records(lines, files), keep=keep)
 
 
+# Up to this many listed files are read by explicit folder paths; beyond it the
+# landing root is read and joined with the inventory, pruning folders at run time.
+MAX_LISTED_PATHS = 20_000
+
+
 def listed_file_ids(files: DataFrame) -> list[int]:
     """The inventory's file ids: the listing of the landing folders to read."""
     return [r[0] for r in files.select("file_id").distinct().orderBy("file_id").collect()]
 
 
+def read_listed_manifests(spark: SparkSession, landing: str, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Staged records of the inventory's files only.
+
+    A short list is read by its folders' paths. A long one is not pulled to
+    the driver: the whole landing folder is scanned and semi-joined with the
+    inventory on the ``file_id`` partition column (broadcast after a size
+    check, which lets Spark prune partition folders at run time).
+    """
+    listed = files.select("file_id").distinct()
+    if listed.count() <= MAX_LISTED_PATHS:
+        return read_staged_manifests(spark, landing, nonstandard_headers(lines), listed_file_ids(files))
+    every = read_staged_manifests(spark, landing, nonstandard_headers(lines))
+    return every.join(sized_broadcast(listed), "file_id", "left_semi")
+
+
 def run_passenger_etl(
     spark: SparkSession,
     lines: DataFrame,
@@ -65,7 +86,7 @@ def run_passenger_etl(
     landing = ws.path("landing", "manifests")
     if stage:
         stage_manifest_files(lines, landing)
-    records = read_staged_manifests(spark, landing, nonstandard_headers(lines), listed_file_ids(files))
+    records = read_listed_manifests(spark, landing, lines, files)
     name = ws.table(table)
     replace_table(clean_passengers(records), name, partition_by=["Pclass"])
     return name

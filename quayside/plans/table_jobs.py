@@ -22,6 +22,7 @@ from quayside.operators.cleaning import (
 )
 from quayside.operators.joins import sized_broadcast
 from quayside.plans.passenger_etl import (
+    MAX_LISTED_PATHS,
     PASSENGER_TABLE_SQL,
     clean_rows,
     listed_file_ids,
@@ -105,9 +106,15 @@ def run_typed_load(
     if missing.limit(1).count():
         ids = [r[0] for r in missing.limit(20).collect()]
         raise FileNotFoundError(f"landed files missing from {landing}: {ids}")
-    records = read_staged_manifests(
-        spark, landing, nonstandard_headers(lines), listed_file_ids(files), check_shape=True
-    )
+    listed = files.select("file_id").distinct()
+    if listed.count() <= MAX_LISTED_PATHS:
+        records = read_staged_manifests(
+            spark, landing, nonstandard_headers(lines), listed_file_ids(files), check_shape=True
+        )
+    else:
+        records = read_staged_manifests(spark, landing, nonstandard_headers(lines), check_shape=True).join(
+            sized_broadcast(listed), "file_id", "left_semi"
+        )
     checked = typed_check(records)
     rejected = checked.groupBy("file_id").agg(F.max("fails").alias("fails")).where("fails").select("file_id")
     accepted = checked.join(sized_broadcast(rejected), "file_id", "left_anti").select(*MANIFEST_COLUMNS)
