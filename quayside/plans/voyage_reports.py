@@ -288,3 +288,67 @@ MANIFEST_LATEST_UPSERT_SQL = (
     "(SELECT replaces_file_id FROM manifest_files WHERE replaces_file_id IS NOT NULL)) "
     "WHERE pid IS NOT NULL GROUP BY voyage_id, pid"
 ).replace("SELECT voyage_id, PassengerId, ", "SELECT voyage_id, pid AS PassengerId, ", 1)
+
+
+# --- re-sent batches -------------------------------------------------------------------------
+
+
+def resend_changes(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Per re-sent file: passengers added, dropped, changed and unchanged against the file it replaces.
+
+    Passengers are trimmed, non-empty PassengerIds; within one file the record
+    on the last line stands for the passenger. Records are compared on the
+    eleven other raw values, NULL equal to NULL.
+    """
+    values = MANIFEST_COLUMNS[1:]
+    per_file = latest_per_key(
+        records.withColumn("pid", _passenger_id()).where(F.col("pid").isNotNull()).select("file_id", "pid", "line_no", *values),
+        ["file_id", "pid"],
+        ["line_no"],
+    ).select("file_id", "pid", F.struct(*values).alias("rec"))
+    pairs = files.where(F.col("replaces_file_id").isNotNull()).select(
+        "file_id", F.col("replaces_file_id").alias("old_file_id")
+    )
+    new = per_file.join(pairs, "file_id").select("file_id", "old_file_id", "pid", F.col("rec").alias("new_rec"))
+    old = per_file.join(pairs.withColumnRenamed("file_id", "new_file_id"), per_file["file_id"] == F.col("old_file_id")).select(
+        F.col("new_file_id").alias("file_id"), "old_file_id", "pid", F.col("rec").alias("old_rec")
+    )
+    both = new.join(old, ["file_id", "old_file_id", "pid"], "full")
+    counts = both.groupBy("file_id", "old_file_id").agg(
+        F.count(F.when(F.col("old_rec").isNull(), 1)).alias("added"),
+        F.count(F.when(F.col("new_rec").isNull(), 1)).alias("dropped"),
+        F.count(F.when(F.col("new_rec").isNotNull() & F.col("old_rec").isNotNull() & ~F.col("new_rec").eqNullSafe(F.col("old_rec")), 1)).alias("changed"),
+        F.count(F.when(F.col("new_rec").eqNullSafe(F.col("old_rec")), 1)).alias("unchanged"),
+    )
+    return pairs.join(counts, ["file_id", "old_file_id"], "left").select(
+        "file_id",
+        F.col("old_file_id").alias("replaces_file_id"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["added", "dropped", "changed", "unchanged"]],
+    )
+
+
+def resend_record_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each re-sent manifest batch changed against the batch it replaces."""
+    return resend_changes(_records(spark, base_dir), read_table(spark, base_dir, "manifest_files"))
+
+
+_PER_FILE = (
+    "SELECT file_id, pid, "
+    + ", ".join(f"arg_max_null({c}, line_no) AS {c}" for c in MANIFEST_COLUMNS[1:])
+    + f" FROM (SELECT *, {_PID} AS pid FROM {_RECORDS}) WHERE pid IS NOT NULL GROUP BY file_id, pid"
+)
+_SAME = " AND ".join(f"n.{c} IS NOT DISTINCT FROM o.{c}" for c in MANIFEST_COLUMNS[1:])
+RESEND_RECORD_CHANGES_SQL = (
+    f"WITH per_file AS ({_PER_FILE}), "
+    "pairs AS (SELECT file_id, replaces_file_id FROM manifest_files WHERE replaces_file_id IS NOT NULL), "
+    "n AS (SELECT p.file_id, p.replaces_file_id, f.* EXCLUDE (file_id) FROM pairs p JOIN per_file f ON f.file_id = p.file_id), "
+    "o AS (SELECT p.file_id, p.replaces_file_id, f.* EXCLUDE (file_id) FROM pairs p JOIN per_file f ON f.file_id = p.replaces_file_id), "
+    "b AS (SELECT coalesce(n.file_id, o.file_id) AS file_id, coalesce(n.replaces_file_id, o.replaces_file_id) AS rf, "
+    f"n.pid AS npid, o.pid AS opid, ({_SAME}) AS same FROM n FULL JOIN o ON n.file_id = o.file_id AND n.pid = o.pid) "
+    "SELECT p.file_id, p.replaces_file_id, "
+    "count(*) FILTER (WHERE b.npid IS NOT NULL AND b.opid IS NULL) AS added, "
+    "count(*) FILTER (WHERE b.npid IS NULL AND b.opid IS NOT NULL) AS dropped, "
+    "count(*) FILTER (WHERE b.npid IS NOT NULL AND b.opid IS NOT NULL AND NOT b.same) AS changed, "
+    "count(*) FILTER (WHERE b.npid IS NOT NULL AND b.opid IS NOT NULL AND b.same) AS unchanged "
+    "FROM pairs p LEFT JOIN b ON b.file_id = p.file_id AND b.rf = p.replaces_file_id GROUP BY 1, 2"
+)
