@@ -9,6 +9,7 @@
   namespace's tables.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,19 +116,23 @@ def run_typed_load(
         records = read_staged_manifests(spark, landing, nonstandard_headers(lines), check_shape=True).join(
             sized_broadcast(listed), "file_id", "left_semi"
         )
-    checked = typed_check(records)
-    rejected = checked.groupBy("file_id").agg(F.max("fails").alias("fails")).where("fails").select("file_id")
-    accepted = checked.join(sized_broadcast(rejected), "file_id", "left_anti").select(*MANIFEST_COLUMNS)
-
-    name = ws.table(table)
-    db, tname = split_name(name)
-    staging = qualified(db, f"{tname}__load")
-    drop_table(spark, staging)
-    create_table(spark, staging, TYPED_DDL, comment="strict typed passenger load")
-    insert_select(accepted, staging)
-    drop_table(spark, name)
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    rejected_files = rejected.join(files.select("file_id", "file_name"), "file_id", "left")
+    # The checked rows serve both the per-file verdict and the insert: parse once.
+    checked = typed_check(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected_ids = checked.groupBy("file_id").agg(F.max("fails").alias("fails")).where("fails").select("file_id")
+        rejected_ids = rejected_ids.persist()
+        accepted = checked.join(sized_broadcast(rejected_ids), "file_id", "left_anti").select(*MANIFEST_COLUMNS)
+        name = ws.table(table)
+        db, tname = split_name(name)
+        staging = qualified(db, f"{tname}__load")
+        drop_table(spark, staging)
+        create_table(spark, staging, TYPED_DDL, comment="strict typed passenger load")
+        insert_select(accepted, staging)
+        drop_table(spark, name)
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    finally:
+        checked.unpersist()
+    rejected_files = rejected_ids.join(files.select("file_id", "file_name"), "file_id", "left")
     return name, rejected_files
 
 
