@@ -2,7 +2,7 @@
 
 Jobs write staged files and warehouse tables under a shared root: the folder
 the cluster names in ``spark.checkpoint.dir`` (or the session's checkpoint
-directory). Each run takes a fresh, uniquely named sub-folder and catalog
+directory), else the session's warehouse folder. Each run takes a fresh, uniquely named sub-folder and catalog
 namespace, so concurrent runs never collide and a leftover folder never makes
 a write fail. Nothing here is ever deleted: returned DataFrames are lazy and
 read these folders later.
@@ -14,7 +14,11 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output, from the session's checkpoint setting."""
+    """The shared folder for job output.
+
+    The session's checkpoint folder (``spark.checkpoint.dir``) when set; else
+    the session's warehouse folder, which a cluster keeps on shared storage.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -22,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
