@@ -7,9 +7,10 @@ shared by a million members costs a million edges, not a trillion pairs.
 
 Every member starts labelled with its own id. Each round
 
-1. each key takes the smallest label of its members, and each member the
-   smallest label of its keys (two ``groupBy(...).agg(min)`` steps, partially
-   aggregated before the shuffle, so a hot key does not stall one task);
+1. ``hops_per_round`` times, each key takes the smallest label of its members,
+   and each member the smallest label of its keys (``groupBy(...).agg(min)``
+   steps, partially aggregated before the shuffle, so a hot key does not stall
+   one task);
 2. each member then also takes its label's label (pointer jumping), which
    shortens long chains in few rounds.
 
@@ -33,6 +34,7 @@ def connected_components(
     work_dir: str,
     *,
     scope: list[str] = (),
+    hops_per_round: int = 1,
     max_rounds: int = 1000,
 ) -> DataFrame:
     """Label every member with the smallest ``id_col`` value in its component.
@@ -51,10 +53,13 @@ def connected_components(
     links = spark.read.parquet(f"{root}/edges")
     labels = links.select(*member).distinct().withColumn("lbl", F.col(id_col))
     for rnd in range(max_rounds):
-        key_lbl = links.join(labels, member).groupBy(*key).agg(F.min("lbl").alias("klbl"))
-        reached = links.join(key_lbl, key).groupBy(*member).agg(F.min("klbl").alias("nlbl"))
-        hop = labels.join(reached, member).select(*member, "lbl", F.least("lbl", "nlbl").alias("mid"))
-        parent = labels.select(*scope, F.col(id_col).alias("mid"), F.col("lbl").alias("plbl"))
+        current = labels
+        for _ in range(hops_per_round):
+            key_lbl = links.join(current, member).groupBy(*key).agg(F.min("lbl").alias("klbl"))
+            reached = links.join(key_lbl, key).groupBy(*member).agg(F.min("klbl").alias("nlbl"))
+            current = current.join(reached, member).select(*member, F.least("lbl", "nlbl").alias("lbl"))
+        hop = labels.join(current.withColumnRenamed("lbl", "mid"), member)
+        parent = current.select(*scope, F.col(id_col).alias("mid"), F.col("lbl").alias("plbl"))
         jumped = hop.join(parent, [*scope, "mid"], "left").select(
             *member,
             F.least("mid", F.coalesce("plbl", "mid")).alias("new"),
