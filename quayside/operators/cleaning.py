@@ -53,7 +53,7 @@ def clean_passengers(records: DataFrame, *, keep: Iterable[str] = ()) -> DataFra
     return labelled.select(*keep, *CLEAN_COLUMNS)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, used by the tests ----------------------
 # The cleaning rules restated in DuckDB SQL, used to test the Spark transform.
 
 

@@ -182,7 +182,7 @@ def count_clean_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_rows(spark, base_dir).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, used by the tests ----------------------
 # Written partitioned, a '' class reads back as NULL: both share the NULL partition.
 
 _CLEAN = f"({duckdb_clean_sql(LISTED_RECORDS_SQL)})"

@@ -253,7 +253,7 @@ def survival_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return fit_and_score(clean_rows(spark, base_dir, keep=("file_id", "line_no")))
 
 
-# --- reference SQL (DuckDB), one statement per report ---------------------------------
+# --- the same reports stated in DuckDB SQL, used by the tests ---------------------
 
 _CLEAN = f"({duckdb_clean_sql(LISTED_RECORDS_SQL)})"
 _SURVIVAL = (

@@ -114,7 +114,7 @@ def roster_age_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, used by the tests ----------------------
 
 ROSTER_TEXT_TABLE_SQL = PEOPLE_ROWS_SQL
 ROSTER_INGEST_DELIMITED_SQL = f"SELECT id, name, age FROM ({PEOPLE_ROWS_SQL})"

@@ -223,7 +223,7 @@ def warehouse_table_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_inventory(spark, ws.namespace)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, used by the tests ----------------------
 
 
 def _typed_sql() -> str:

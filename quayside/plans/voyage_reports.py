@@ -229,7 +229,7 @@ def manifest_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(name).select(*UPSERT_COLUMNS)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, used by the tests ----------------------
 
 _RECORDS = f"({MANIFEST_RECORDS_SQL})"
 _PID = "nullif(trim(PassengerId, ' '), '')"

@@ -88,7 +88,7 @@ def manifest_records(
     return parsed.select("file_id", "voyage_id", "line_no", *cols, *extra)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, used by the tests ----------------------
 # The same records stated independently in DuckDB SQL, used to test the Spark
 # plan: fields are cut with a regular expression instead of the CSV parser.
 

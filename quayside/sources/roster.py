@@ -47,7 +47,7 @@ def is_bad_line(line: Column | str) -> Column:
     return (F.trim(line) == "") | (F.size(fields) != 3) | id_.isNull() | age.isNull()
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, used by the tests ----------------------
 # The text-table parse restated in DuckDB SQL, used to test the Spark plan.
 
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference result as bags of rows."""
+"""Comparing a Spark result with an expected result as bags of rows."""
 
 import datetime
 import math

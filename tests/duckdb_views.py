@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of the landed tables."""
+"""Run DuckDB SQL over a folder of the landed tables."""
 
 import duckdb
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL: checked against brute force, exact answers or bounds."""
+"""Queries without DuckDB SQL: checked against brute force, exact answers or bounds."""
 
 import math
 from collections import defaultdict
