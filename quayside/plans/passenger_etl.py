@@ -57,6 +57,12 @@ def listed_file_ids(files: DataFrame) -> list[int]:
     return [r[0] for r in files.select("file_id").distinct().orderBy("file_id").collect()]
 
 
+def short_file_list(files: DataFrame, limit: int = MAX_LISTED_PATHS) -> list[int] | None:
+    """The inventory's file ids when there are at most ``limit`` of them, else None (one bounded job)."""
+    ids = [r[0] for r in files.select("file_id").distinct().limit(limit + 1).collect()]
+    return sorted(ids) if len(ids) <= limit else None
+
+
 def read_listed_manifests(spark: SparkSession, landing: str, lines: DataFrame, files: DataFrame) -> DataFrame:
     """Staged records of the inventory's files only.
 
@@ -65,11 +71,11 @@ def read_listed_manifests(spark: SparkSession, landing: str, lines: DataFrame, f
     inventory on the ``file_id`` partition column (broadcast after a size
     check, which lets Spark prune partition folders at run time).
     """
-    listed = files.select("file_id").distinct()
-    if listed.count() <= MAX_LISTED_PATHS:
-        return read_staged_manifests(spark, landing, nonstandard_headers(lines), listed_file_ids(files))
+    ids = short_file_list(files)
+    if ids is not None:
+        return read_staged_manifests(spark, landing, nonstandard_headers(lines), ids)
     every = read_staged_manifests(spark, landing, nonstandard_headers(lines))
-    return every.join(sized_broadcast(listed), "file_id", "left_semi")
+    return every.join(sized_broadcast(files.select("file_id").distinct()), "file_id", "left_semi")
 
 
 def run_passenger_etl(

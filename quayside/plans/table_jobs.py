@@ -23,10 +23,9 @@ from quayside.operators.cleaning import (
 )
 from quayside.operators.joins import sized_broadcast
 from quayside.plans.passenger_etl import (
-    MAX_LISTED_PATHS,
     PASSENGER_TABLE_SQL,
     clean_rows,
-    listed_file_ids,
+    short_file_list,
     manifest_inputs,
     run_passenger_etl,
 )
@@ -107,14 +106,12 @@ def run_typed_load(
     if missing.limit(1).count():
         ids = [r[0] for r in missing.limit(20).collect()]
         raise FileNotFoundError(f"landed files missing from {landing}: {ids}")
-    listed = files.select("file_id").distinct()
-    if listed.count() <= MAX_LISTED_PATHS:
-        records = read_staged_manifests(
-            spark, landing, nonstandard_headers(lines), listed_file_ids(files), check_shape=True
-        )
+    ids = short_file_list(files)
+    if ids is not None:
+        records = read_staged_manifests(spark, landing, nonstandard_headers(lines), ids, check_shape=True)
     else:
         records = read_staged_manifests(spark, landing, nonstandard_headers(lines), check_shape=True).join(
-            sized_broadcast(listed), "file_id", "left_semi"
+            sized_broadcast(files.select("file_id").distinct()), "file_id", "left_semi"
         )
     # The checked rows serve both the per-file verdict and the insert: parse once.
     checked = typed_check(records).persist(StorageLevel.MEMORY_AND_DISK)
