@@ -52,11 +52,6 @@ def clean_rows(spark: SparkSession, base_dir: str, *, keep: tuple[str, ...] = ()
 MAX_LISTED_PATHS = 20_000
 
 
-def listed_file_ids(files: DataFrame) -> list[int]:
-    """The inventory's file ids: the listing of the landing folders to read."""
-    return [r[0] for r in files.select("file_id").distinct().orderBy("file_id").collect()]
-
-
 def short_file_list(files: DataFrame, limit: int = MAX_LISTED_PATHS) -> list[int] | None:
     """The inventory's file ids when there are at most ``limit`` of them, else None (one bounded job)."""
     ids = [r[0] for r in files.select("file_id").distinct().limit(limit + 1).collect()]
@@ -140,18 +135,25 @@ def passenger_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def stage_and_scan_manifests(
-    spark: SparkSession, lines: DataFrame, ws: Workspace, file_ids: list[int] | None = None
+    spark: SparkSession, lines: DataFrame, ws: Workspace, files: DataFrame | None = None
 ) -> DataFrame:
     """Stage every landed file, then scan the listed ones (all when None) as CSV with their own headers.
 
+    A short list is read by folder paths; a long one by scanning the landing
+    folder and semi-joining the list on the file_id partition column.
     Returns file_id, ``header`` (the header fields) and the twelve raw string columns.
     """
     landing = ws.path("landing", "manifests")
     stage_manifest_files(lines, landing)
-    paths = [landing] if file_ids is None else file_folders(landing, file_ids)
-    if not paths:
+    if files is None:
+        return read_manifest_csv(spark, [landing], base_path=landing).drop("chunk")
+    ids = short_file_list(files)
+    if ids is None:
+        every = read_manifest_csv(spark, [landing], base_path=landing).drop("chunk")
+        return every.join(sized_broadcast(files.select("file_id").distinct()), "file_id", "left_semi")
+    if not ids:
         return read_manifest_csv(spark, [landing], base_path=landing).where(F.lit(False)).drop("chunk")
-    return read_manifest_csv(spark, paths, base_path=landing).drop("chunk")
+    return read_manifest_csv(spark, file_folders(landing, ids), base_path=landing).drop("chunk")
 
 
 def manifest_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,8 +177,8 @@ def manifest_scan_listed_files(
     order); a file that does not is reported and the scan stops.
     """
     lines, files = manifest_inputs(spark, base_dir)
-    ids = listed_file_ids(files_landed_between(files, from_day, to_day))
-    scan = stage_and_scan_manifests(spark, lines, Workspace(spark, "listed_scan"), ids)
+    listed = files_landed_between(files, from_day, to_day)
+    scan = stage_and_scan_manifests(spark, lines, Workspace(spark, "listed_scan"), listed)
     bad = scan.where(~header_names_all_columns(F.col("header"))).select("file_id").distinct().limit(20).collect()
     if bad:
         raise ValueError(f"manifest files whose header does not name the twelve columns: {[r[0] for r in bad]}")
