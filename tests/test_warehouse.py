@@ -141,3 +141,18 @@ def test_inventory_lists_tables_not_views(spark):
     replace_table(spark.createDataFrame([(None,), (None,)], "x int"), ws.table("nulls"))
     spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("not_a_table")
     assert _bag(table_inventory(spark, ws.namespace)) == [("nulls", 2)]
+
+
+def test_long_file_lists_read_the_same_rows_through_the_pruned_join(spark, sf001, monkeypatch):
+    import quayside.plans.passenger_etl as pe
+
+    lines, files = read_table(spark, sf001, "manifest_lines"), read_table(spark, sf001, "manifest_files")
+    ws = Workspace(spark, "long_list")
+    landing = ws.path("landing", "manifests")
+    stage_manifest_files(lines, landing)
+    some = files.where(F.col("office") == "east")
+    by_paths = row_bag(pe.read_listed_manifests(spark, landing, lines, some).collect())
+    monkeypatch.setattr(pe, "short_file_list", lambda files, limit=0: None)
+    pruned = pe.read_listed_manifests(spark, landing, lines, some)
+    assert row_bag(pruned.collect()) == by_paths
+    assert "dynamicpruning" in pruned._jdf.queryExecution().executedPlan().toString().lower()
