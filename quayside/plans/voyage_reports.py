@@ -80,6 +80,22 @@ def voyage_overbooking(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def voyage_berth_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every voyage's distinct manifest passengers against its berths (0 passengers when none landed)."""
+    counts = distinct_passengers(_records(spark, base_dir)).groupBy("voyage_id").agg(
+        F.count(F.lit(1)).alias("passengers")
+    )
+    voyages = read_table(spark, base_dir, "voyages").select("voyage_id", "voyage_code", "berths")
+    joined = voyages.join(counts, "voyage_id", "left").withColumn("passengers", F.coalesce("passengers", F.lit(0)).cast("bigint"))
+    return joined.select(
+        "voyage_id",
+        "voyage_code",
+        "berths",
+        "passengers",
+        F.when(F.col("berths") > 0, F.col("passengers") / F.col("berths")).cast("double").alias("utilisation"),
+    )
+
+
 def surname_groups_per_voyage(spark: SparkSession, base_dir: str, min_size: int = 5) -> DataFrame:
     """Surname groups of at least ``min_size`` distinct passenger ids on a voyage."""
     rec = _records(spark, base_dir).select("voyage_id", surname("Name").alias("surname"), "PassengerId")
@@ -249,6 +265,12 @@ VOYAGE_OVERBOOKING_SQL = (
     f"JOIN (SELECT voyage_id, count(DISTINCT {_PID}) AS passengers FROM {_RECORDS} GROUP BY voyage_id) p "
     "ON p.voyage_id = v.voyage_id WHERE p.passengers > v.berths"
 )
+VOYAGE_BERTH_UTILISATION_SQL = (
+    "SELECT v.voyage_id, v.voyage_code, v.berths, CAST(coalesce(p.passengers, 0) AS BIGINT) AS passengers, "
+    "CASE WHEN v.berths > 0 THEN CAST(coalesce(p.passengers, 0) AS DOUBLE) / v.berths END AS utilisation "
+    f"FROM voyages v LEFT JOIN (SELECT voyage_id, count(DISTINCT {_PID}) AS passengers FROM {_RECORDS} "
+    "GROUP BY voyage_id) p ON p.voyage_id = v.voyage_id"
+)
 SURNAME_GROUPS_PER_VOYAGE_SQL = (
     "SELECT voyage_id, surname, count(DISTINCT PassengerId) AS passengers FROM (SELECT voyage_id, PassengerId, "
     "CASE WHEN strpos(trim(Name, ' '), ',') > 0 THEN split_part(trim(Name, ' '), ',', 1) END AS surname "
