@@ -1,11 +1,12 @@
 """Queries without DuckDB SQL: checked against brute force, exact answers or bounds."""
 
 import math
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from quayside.operators.components import connected_components
+from quayside.operators.components import component_roots, connected_components
 from quayside.plans import manifest_checks as mc
 from quayside.plans import passenger_reports as pr
 from quayside.plans import voyage_reports as vr
@@ -55,6 +56,21 @@ def test_components_on_a_small_graph(spark):
     assert got == {(1, "a"): "a", (1, "b"): "a", (1, "c"): "a", (1, "d"): "d", (2, "a"): "a", (1, "e"): "e"}
 
 
+def test_component_roots_match_union_find(spark):
+    # Made-up graph: a long chain in shuffled order, a star, random links, repeats and a link to oneself.
+    rng = random.Random(5)
+    names = list(range(100, 160))
+    rng.shuffle(names)
+    links = list(zip(names, names[1:])) + [(7, n) for n in range(8, 20)] + [(7, 8), (50, 50)]
+    links += [(rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(120)]
+    want = _union_find_groups([(m, i) for i, link in enumerate(links) for m in link])
+    rows = spark.createDataFrame([*links, (None, 3)], "a long, b long")
+    got = {r["node"]: r["root"] for r in component_roots(rows, "a", "b", Workspace(spark, "cr").path("cr")).collect()}
+    assert got == {m: root for m, (root, _) in want.items() if root != m}
+    none = component_roots(rows.limit(0), "a", "b", Workspace(spark, "cr").path("cr"))
+    assert none.count() == 0
+
+
 def test_travel_groups_match_union_find(spark, sf001):
     recs = manifest_records(read_table(spark, sf001, "manifest_lines"))
     edges = vr.travel_group_edges(recs).collect()
