@@ -38,29 +38,30 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     return df.mapInArrow(run, schema)
 
 
-def rewrite_texts(docs: DataFrame, function: Callable[[bytes], bytes | None]) -> DataFrame:
-    """Documents with their texts as ``function`` returns them, and ``n_chars``, where present, to match.
+def with_new_texts(batch: pa.RecordBatch, function: Callable[[int, bytes], bytes | None]) -> pa.RecordBatch:
+    """The batch with each text as ``function(row, text)`` returns it, and ``n_chars``, where present, to match.
 
-    A document whose text becomes None is dropped. All other columns stay as they are.
+    Rows whose text becomes None are dropped. Null texts and all other columns stay as they are.
     """
+    old = batch.column("text").cast(pa.binary()).to_pylist()
+    new = [None if text is None else function(i, text) for i, text in enumerate(old)]
+    keep = pa.array([a is None or b is not None for a, b in zip(old, new)], pa.bool_())
+    if old != new:
+        at = batch.schema.get_field_index("text")
+        batch = batch.set_column(at, batch.schema.field(at), pa.array(new, pa.binary()).cast(batch.schema.field(at).type))
+        at = batch.schema.get_field_index("n_chars")
+        if at >= 0:
+            sizes = [n if a == b or b is None else len(b.decode("utf-8", "replace")) for n, a, b in zip(batch.column(at).to_pylist(), old, new)]
+            batch = batch.set_column(at, batch.schema.field(at), pa.array(sizes, batch.schema.field(at).type))
+    return batch.filter(keep)
+
+
+def rewrite_texts(docs: DataFrame, function: Callable[[bytes], bytes | None]) -> DataFrame:
+    """Documents with their texts as ``function`` returns them; see ``with_new_texts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            old = batch.column("text").cast(pa.binary()).to_pylist()
-            new = [None if t is None else function(t) for t in old]
-            keep = [a is None or b is not None for a, b in zip(old, new)]
-            for name, values in (("text", new), ("n_chars", [n and len(n.decode("utf-8", "replace")) for n in new])):
-                at = batch.schema.get_field_index(name)
-                if at >= 0 and any(a != b for a, b in zip(old, new)):
-                    kind = batch.schema.field(at).type
-                    if name == "n_chars":
-                        was = batch.column(at).to_pylist()
-                        values = [w if a == b else (v or 0) for w, a, b, v in zip(was, old, new, values)]
-                        column = pa.array(values).cast(kind)
-                    else:
-                        column = pa.array(values, pa.binary()).cast(kind)
-                    batch = batch.set_column(at, batch.schema.field(at), column)
-            yield batch.filter(pa.array(keep, pa.bool_()))
+            yield with_new_texts(batch, lambda _, text: function(text))
 
     return docs.mapInArrow(run, docs.schema)
 
