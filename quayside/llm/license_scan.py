@@ -74,6 +74,7 @@ def find_templates(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFra
     diagonals = votes.groupBy(*template, (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.collect_set("at").alias("held"), F.min("place").alias("from"), F.max("place").alias("to")
     )
+    diagonals = written(diagonals, "license_diagonals")  # few rows, and the texts are searched once for both kinds
     whole = diagonals.where(F.col("exact") & (F.size("held") == F.col("n_pairs")))
     in_text = W.partitionBy(*template).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_text) > NEAR_DIAGONALS, F.lit(True))
