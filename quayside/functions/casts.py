@@ -14,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal or scientific ASCII number: '34', '34.0', '.5', '1.', '1e2', '-1'.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # A plain integer: optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # An integer with an optional fraction that is cut off: '1', '1.9', '-1.9', '.5'.
-TRUNCATED_INTEGER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+TRUNCATED_INTEGER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,2 +1,2 @@
-"""DataFrame operators: cleaning, sized joins, grouping helpers, de-duplication,
+"""DataFrame operators: cleaning, grouping helpers, de-duplication,
 connected components, sampling and the survival classifier."""

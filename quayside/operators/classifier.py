@@ -12,10 +12,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.plans.workspace import Workspace
 from quayside.functions.casts import legacy_int, strict_int
 from quayside.functions.labels import title
 
@@ -83,9 +83,10 @@ def fit_and_score(
         ]
     )
     test = held_out(row_key, percent)
-    # Features are computed once and kept (spilling to disk if large) for the
-    # optimizer's passes over the training rows.
-    labelled = labelled.select(*row_key, "label", *feature_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # Features are computed once and written for the optimizer's passes over the training rows.
+    path = Workspace(clean.sparkSession, "classifier").path("features")
+    labelled.select(*row_key, "label", *feature_cols).write.parquet(path)
+    labelled = clean.sparkSession.read.parquet(path)
     model = pipeline.fit(labelled.where(~test))
     scored = model.transform(labelled.where(test))
     return scored.select(

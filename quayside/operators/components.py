@@ -1,24 +1,4 @@
-"""Connected components of a bipartite graph of members and shared keys.
-
-Members (passengers) link to keys (a ticket, a cabin token) they hold. Two
-members are in one component when a chain of shared keys joins them. The
-graph is kept as member-key edges, never as member-member pairs, so a key
-shared by a million members costs a million edges, not a trillion pairs.
-
-Every member starts labelled with its own id. Each round
-
-1. ``hops_per_round`` times, each key takes the smallest label of its members,
-   and each member the smallest label of its keys (``groupBy(...).agg(min)``
-   steps, partially aggregated before the shuffle, so a hot key does not stall
-   one task);
-2. each member then also takes its label's label (pointer jumping), which
-   shortens long chains in few rounds.
-
-Labels are always ids of members of the same component, so the smallest id
-of each component spreads to all of it. The edge table is written once and
-each round's labels are written as a table in the shared work folder, so no
-round recomputes the input and the plan never grows from round to round.
-"""
+"""Connected components of a graph of numeric links."""
 
 import uuid
 
@@ -26,54 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    edges: DataFrame,
-    member: list[str],
-    key: list[str],
-    id_col: str,
-    work_dir: str,
-    *,
-    scope: list[str] = (),
-    hops_per_round: int = 1,
-    max_rounds: int = 1000,
-) -> DataFrame:
-    """Label every member with the smallest ``id_col`` value in its component.
-
-    ``edges`` holds member columns and key columns; ``id_col`` is the member
-    column whose value names the member (its label), and ``scope`` the member
-    columns shared by everything in one component (e.g. the voyage), so that a
-    label plus the scope identifies a member. Returns member columns plus
-    ``component``.
-    """
-    spark = edges.sparkSession
-    root = f"{work_dir.rstrip('/')}/components-{uuid.uuid4().hex[:12]}"
-    scope = list(scope)
-    cols = list(dict.fromkeys([*member, *key]))
-    edges.select(*cols).dropDuplicates(cols).write.parquet(f"{root}/edges")
-    links = spark.read.parquet(f"{root}/edges")
-    labels = links.select(*member).distinct().withColumn("lbl", F.col(id_col))
-    for rnd in range(max_rounds):
-        current = labels
-        for _ in range(hops_per_round):
-            key_lbl = links.join(current, member).groupBy(*key).agg(F.min("lbl").alias("klbl"))
-            reached = links.join(key_lbl, key).groupBy(*member).agg(F.min("klbl").alias("nlbl"))
-            current = current.join(reached, member).select(*member, F.least("lbl", "nlbl").alias("lbl"))
-        hop = labels.join(current.withColumnRenamed("lbl", "mid"), member)
-        parent = current.select(*scope, F.col(id_col).alias("mid"), F.col("lbl").alias("plbl"))
-        jumped = hop.join(parent, [*scope, "mid"], "left").select(
-            *member,
-            F.least("mid", F.coalesce("plbl", "mid")).alias("new"),
-            "lbl",
-        )
-        path = f"{root}/round={rnd}"
-        jumped.select(*member, F.col("new").alias("lbl"), (F.col("new") < F.col("lbl")).alias("chg")).write.parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.select(*member, "lbl")
-        if written.where("chg").isEmpty():
-            return labels.withColumnRenamed("lbl", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def component_roots(links: DataFrame, a: str, b: str, work_dir: str, *, jumps: int = 2) -> DataFrame:
     """Smallest reachable id for every node of a graph of numeric links.
 

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+#: Session setting: how many partitions landed lines are dealt to before they are parsed.
+PARSE_PARTITIONS = "quayside.parse.partitions"
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
 
-    A small table stored as one Parquet row group is read by one task, and all
-    per-row parsing after it would run on one core. Large inputs already split
-    into many more partitions than cores and are left alone, so this never adds
-    a shuffle at scale.
+def deal_for_parsing(lines: DataFrame) -> DataFrame:
+    """Deal lines to as many partitions as the session asks for; by default they stay as scanned.
+
+    Worth setting only for a small table in few Parquet row groups, which few
+    tasks would parse. It shuffles the lines.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wanted = lines.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return lines.repartition(int(wanted)) if wanted else lines

@@ -15,18 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.cleaning import CLEAN_COLUMNS, clean_passengers, duckdb_clean_sql
-from quayside.operators.joins import sized_broadcast
 from quayside.plans.warehouse import partition_summary, replace_table
 from quayside.plans.workspace import Workspace
 from quayside import MANIFEST_COLUMNS
-from quayside.sources.landing import (
-    file_folders,
-    header_names_all_columns,
-    read_manifest_csv,
-    read_staged_manifests,
-    stage_manifest_files,
+from quayside.sources.landing import header_names_all_columns, read_staged_manifests, stage_manifest_files
+from quayside.sources.manifests import (
+    LISTED_RECORDS_SQL,
+    MANIFEST_RECORDS_SQL,
+    header_lines,
+    header_width,
+    manifest_records,
+    nonstandard_headers,
 )
-from quayside.sources.manifests import LISTED_RECORDS_SQL, MANIFEST_RECORDS_SQL, manifest_records, nonstandard_headers
 from quayside.sources.tables import read_table
 
 PASSENGER_TABLE = "passengers"
@@ -47,30 +47,10 @@ def clean_rows(spark: SparkSession, base_dir: str, *, keep: tuple[str, ...] = ()
     return clean_passengers(manifest_records(lines, files), keep=keep)
 
 
-# Up to this many listed files are read by explicit folder paths; beyond it the
-# landing root is read and joined with the inventory, pruning folders at run time.
-MAX_LISTED_PATHS = 20_000
-
-
-def short_file_list(files: DataFrame, limit: int = MAX_LISTED_PATHS) -> list[int] | None:
-    """The inventory's file ids when there are at most ``limit`` of them, else None (one bounded job)."""
-    ids = [r[0] for r in files.select("file_id").distinct().limit(limit + 1).collect()]
-    return sorted(ids) if len(ids) <= limit else None
-
-
-def read_listed_manifests(spark: SparkSession, landing: str, lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Staged records of the inventory's files only.
-
-    A short list is read by its folders' paths. A long one is not pulled to
-    the driver: the whole landing folder is scanned and semi-joined with the
-    inventory on the ``file_id`` partition column (broadcast after a size
-    check, which lets Spark prune partition folders at run time).
-    """
-    ids = short_file_list(files)
-    if ids is not None:
-        return read_staged_manifests(spark, landing, nonstandard_headers(lines), ids)
-    every = read_staged_manifests(spark, landing, nonstandard_headers(lines))
-    return every.join(sized_broadcast(files.select("file_id").distinct()), "file_id", "left_semi")
+def read_listed_manifests(spark: SparkSession, landing: str, lines: DataFrame, files: DataFrame | None) -> DataFrame:
+    """Staged records of the files that the inventory lists (of all when None)."""
+    width = header_width(lines)
+    return read_staged_manifests(spark, landing, nonstandard_headers(lines, width), files, width=width)
 
 
 def run_passenger_etl(
@@ -137,23 +117,10 @@ def passenger_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame
 def stage_and_scan_manifests(
     spark: SparkSession, lines: DataFrame, ws: Workspace, files: DataFrame | None = None
 ) -> DataFrame:
-    """Stage every landed file, then scan the listed ones (all when None) as CSV with their own headers.
-
-    A short list is read by folder paths; a long one by scanning the landing
-    folder and semi-joining the list on the file_id partition column.
-    Returns file_id, ``header`` (the header fields) and the twelve raw string columns.
-    """
+    """Stage every landed file, then scan the listed ones (all when None) as CSV: file_id and twelve strings."""
     landing = ws.path("landing", "manifests")
     stage_manifest_files(lines, landing)
-    if files is None:
-        return read_manifest_csv(spark, [landing], base_path=landing).drop("chunk")
-    ids = short_file_list(files)
-    if ids is None:
-        every = read_manifest_csv(spark, [landing], base_path=landing).drop("chunk")
-        return every.join(sized_broadcast(files.select("file_id").distinct()), "file_id", "left_semi")
-    if not ids:
-        return read_manifest_csv(spark, [landing], base_path=landing).where(F.lit(False)).drop("chunk")
-    return read_manifest_csv(spark, file_folders(landing, ids), base_path=landing).drop("chunk")
+    return read_listed_manifests(spark, landing, lines, files)
 
 
 def manifest_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,10 +145,11 @@ def manifest_scan_listed_files(
     """
     lines, files = manifest_inputs(spark, base_dir)
     listed = files_landed_between(files, from_day, to_day)
-    scan = stage_and_scan_manifests(spark, lines, Workspace(spark, "listed_scan"), listed)
-    bad = scan.where(~header_names_all_columns(F.col("header"))).select("file_id").distinct().limit(20).collect()
+    headers = header_lines(lines).join(listed, "file_id", "left_semi")
+    bad = headers.where(~header_names_all_columns(F.col("names"))).select("file_id").distinct().limit(20).collect()
     if bad:
         raise ValueError(f"manifest files whose header does not name the twelve columns: {[r[0] for r in bad]}")
+    scan = stage_and_scan_manifests(spark, lines, Workspace(spark, "listed_scan"), listed)
     return scan.select("file_id", *MANIFEST_COLUMNS)
 
 

@@ -17,7 +17,6 @@ from quayside.operators.classifier import fit_and_score
 from quayside.operators.cleaning import duckdb_clean_sql, duckdb_strict_int
 from quayside.functions.labels import cabin_deck, title
 from quayside.operators.grouping import lower_median, survival_aggs
-from quayside.operators.joins import sized_broadcast
 from quayside.operators.sampling import bernoulli_sample
 from quayside.plans.passenger_etl import clean_rows
 from quayside.sources.manifests import LISTED_RECORDS_SQL
@@ -52,8 +51,11 @@ def fare_stats(clean: DataFrame) -> DataFrame:
 
 
 def age_bins(clean: DataFrame, width: int = 5) -> DataFrame:
-    """Rows per ``width``-year bin of non-NaN ages; bin_start = width * floor(age / width)."""
-    start = (F.floor(F.col("Age") / width) * width).try_cast("int")
+    """Rows per ``width``-year bin of non-NaN ages; bin_start = width * floor(age / width),
+
+    null for ages so large that their bin is no int.
+    """
+    start = F.try_multiply(F.floor(F.col("Age") / width), F.lit(width).cast("long")).try_cast("int")
     return (
         clean.where(~F.isnan("Age"))
         .groupBy(start.alias("bin_start"))
@@ -131,7 +133,7 @@ def port_summary(clean: DataFrame, ports: DataFrame) -> DataFrame:
         F.count(F.when(F.col("Survived") == 1, 1)).alias("survivors"),
     )
     named = per_code.join(
-        sized_broadcast(ports.select("port_code", "port_name", "country"), 1_000_000),
+        ports.select("port_code", "port_name", "country"),
         per_code["code"] == F.col("port_code"),
         "left",
     )
@@ -141,8 +143,8 @@ def port_summary(clean: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def family_size(sibsp: str = "SibSp", parch: str = "Parch") -> F.Column:
-    """SibSp + Parch + 1 from trimmed integer text; NULL if either does not parse."""
-    return strict_int(sibsp) + strict_int(parch) + F.lit(1)
+    """SibSp + Parch + 1 from trimmed integer text; NULL if either does not parse or the sum is no int."""
+    return F.try_add(F.try_add(strict_int(sibsp), strict_int(parch)), F.lit(1))
 
 
 def with_family_columns(clean: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@
   namespace's tables.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +20,9 @@ from quayside.operators.cleaning import (
     duckdb_lenient_double,
     duckdb_strict_int,
 )
-from quayside.operators.joins import sized_broadcast
 from quayside.plans.passenger_etl import (
     PASSENGER_TABLE_SQL,
     clean_rows,
-    short_file_list,
     manifest_inputs,
     run_passenger_etl,
 )
@@ -41,7 +38,7 @@ from quayside.plans.warehouse import (
     table_inventory,
 )
 from quayside.plans.workspace import Workspace
-from quayside.sources.landing import read_csv, read_staged_manifests, stage_csv, stage_manifest_files
+from quayside.sources.landing import CSV_READ_OPTIONS, read_csv, read_staged_manifests, stage_csv, stage_manifest_files
 from quayside.sources.manifests import LISTED_RECORDS_SQL, duckdb_csv_fields, nonstandard_headers
 from quayside.sources.roster import people_rows
 from quayside.sources.tables import read_table
@@ -106,30 +103,22 @@ def run_typed_load(
     if missing.limit(1).count():
         ids = [r[0] for r in missing.limit(20).collect()]
         raise FileNotFoundError(f"landed files missing from {landing}: {ids}")
-    ids = short_file_list(files)
-    if ids is not None:
-        records = read_staged_manifests(spark, landing, nonstandard_headers(lines), ids, check_shape=True)
-    else:
-        records = read_staged_manifests(spark, landing, nonstandard_headers(lines), check_shape=True).join(
-            sized_broadcast(files.select("file_id").distinct()), "file_id", "left_semi"
-        )
-    # The checked rows serve both the per-file verdict and the insert: parse once.
-    checked = typed_check(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected_ids = checked.groupBy("file_id").agg(F.max("fails").alias("fails")).where("fails").select("file_id")
-        rejected_ids = rejected_ids.persist()
-        accepted = checked.join(sized_broadcast(rejected_ids), "file_id", "left_anti").select(*MANIFEST_COLUMNS)
-        name = ws.table(table)
-        db, tname = split_name(name)
-        staging = qualified(db, f"{tname}__load")
-        drop_table(spark, staging)
-        create_table(spark, staging, TYPED_DDL, comment="strict typed passenger load")
-        insert_select(accepted, staging)
-        drop_table(spark, name)
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    finally:
-        checked.unpersist()
-    rejected_files = rejected_ids.join(files.select("file_id", "file_name"), "file_id", "left")
+    records = read_staged_manifests(spark, landing, nonstandard_headers(lines), files, check_shape=True)
+    # The checked rows serve both the per-file verdict and the insert: written once, parsed once.
+    typed_check(records).write.parquet(ws.path("typed_load", "checked"))
+    checked = spark.read.parquet(ws.path("typed_load", "checked"))
+    rejected_ids = checked.groupBy("file_id").agg(F.max("fails").alias("fails")).where("fails").select("file_id")
+    rejected_ids.join(files.select("file_id", "file_name"), "file_id", "left").write.parquet(ws.path("typed_load", "rejected_files"))
+    rejected_files = spark.read.parquet(ws.path("typed_load", "rejected_files"))
+    accepted = checked.join(rejected_files, "file_id", "left_anti").select(*MANIFEST_COLUMNS)
+    name = ws.table(table)
+    db, tname = split_name(name)
+    staging = qualified(db, f"{tname}__load")
+    drop_table(spark, staging)
+    create_table(spark, staging, TYPED_DDL, comment="strict typed passenger load")
+    insert_select(accepted, staging)
+    drop_table(spark, name)
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     return name, rejected_files
 
 
@@ -140,7 +129,7 @@ def declare_external_manifests(spark: SparkSession, name: str, folder: str) -> N
         name,
         TYPED_DDL,
         using="csv",
-        options={"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
+        options=CSV_READ_OPTIONS | {"header": "true", "mode": "FAILFAST", "recursiveFileLookup": "true"},
         location=folder,
         if_not_exists=False,
     )

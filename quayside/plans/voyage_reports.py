@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.labels import surname
-from quayside.operators.components import connected_components
+from quayside.operators.components import component_roots
 from quayside.operators.dedup import latest_per_key
-from quayside.operators.joins import sized_broadcast
 from quayside.plans.manifest_checks import records_per_file
 from quayside.plans.warehouse import replace_table
 from quayside.plans.workspace import Workspace
@@ -40,7 +39,7 @@ def _passenger_id() -> F.Column:
 
 def passengers_per_voyage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw records and files per voyage, with ship, origin port and departure."""
-    per_voyage = _records(spark, base_dir).groupBy("voyage_id").agg(
+    per_voyage = read_table(spark, base_dir, "manifest_lines").where("line_no > 1").groupBy("voyage_id").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("file_id").alias("files")
     )
     voyages = read_table(spark, base_dir, "voyages").select("voyage_id", "ship_name", "origin_port", "departed_at")
@@ -51,7 +50,7 @@ def passengers_per_voyage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def voyage_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Voyages with records and raw records per departure month (UTC)."""
-    per_voyage = _records(spark, base_dir).groupBy("voyage_id").agg(F.count(F.lit(1)).alias("records"))
+    per_voyage = read_table(spark, base_dir, "manifest_lines").where("line_no > 1").groupBy("voyage_id").agg(F.count(F.lit(1)).alias("records"))
     voyages = read_table(spark, base_dir, "voyages").select("voyage_id", "departed_at")
     return (
         per_voyage.join(voyages, "voyage_id", "inner")
@@ -144,19 +143,27 @@ def travel_group_edges(records: DataFrame) -> DataFrame:
 
 def travel_group_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Travel groups: passengers linked through a shared ticket or cabin on one voyage."""
-    edges = travel_group_edges(_records(spark, base_dir))
-    comp = connected_components(
-        edges,
-        ["voyage_id", "PassengerId"],
-        ["voyage_id", "kind", "token"],
-        "PassengerId",
-        Workspace(spark, "travel_groups").path("components"),
-        scope=["voyage_id"],
-    )
-    sizes = comp.groupBy("voyage_id", "component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, ["voyage_id", "component"]).select(
-        "voyage_id", "PassengerId", F.col("component").alias("group_id"), "size"
-    )
+    work = Workspace(spark, "travel_groups")
+    travel_group_edges(_records(spark, base_dir)).write.parquet(work.path("edges"))
+    return travel_groups(spark.read.parquet(work.path("edges")), work)
+
+
+def travel_groups(edges: DataFrame, work: Workspace) -> DataFrame:
+    """Groups of members that share keys, named by their smallest passenger id.
+
+    Members get numbers first, so that only numbers spread through the graph.
+    Each key links its members to its smallest one, never member to member.
+    """
+    member = ["voyage_id", "PassengerId"]
+    edges.select(*member).distinct().withColumn("node", F.monotonically_increasing_id()).write.parquet(work.path("members"))
+    members = edges.sparkSession.read.parquet(work.path("members"))
+    held = edges.join(members, member).select("voyage_id", "kind", "token", "node")
+    first = held.groupBy("voyage_id", "kind", "token").agg(F.min("node").alias("first"))
+    links = held.join(first, ["voyage_id", "kind", "token"]).where("node <> first")
+    roots = component_roots(links, "node", "first", work.path("components"))
+    grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = grouped.groupBy("root").agg(F.min("PassengerId").alias("group_id"), F.count(F.lit(1)).alias("size"))
+    return grouped.join(named, "root").select(*member, "group_id", "size")
 
 
 # --- files ------------------------------------------------------------------------
@@ -212,37 +219,41 @@ def daily_landing_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 UPSERT_COLUMNS = ["voyage_id", "PassengerId"] + MANIFEST_COLUMNS[1:] + ["file_id", "landed_at"]
 
 
-def merge_current(current: DataFrame | None, batch: DataFrame, files: DataFrame) -> DataFrame:
-    """Merge a batch of records into the current table: the union is reduced again.
+MERGE_BATCHES = 2
 
-    ``current`` holds earlier merge output (with line_no kept), so merging is
-    associative and commutative and a rerun of the same batch changes nothing.
+
+def merge_versions(known: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Every passenger's latest record in each file, from earlier merges and a new batch of records.
+
+    Records are kept per file, as a file that replaces another may leave out
+    passengers whose record in an older file then counts again. Merging is
+    therefore independent of order, and merging a batch again changes nothing.
     """
-    superseded = files.where(F.col("replaces_file_id").isNotNull()).select(
-        F.col("replaces_file_id").alias("file_id")
-    ).distinct()
-    live = files.select("file_id", "landed_at").join(superseded, "file_id", "left_anti")
-    incoming = (
-        batch.join(sized_broadcast(live), "file_id")
-        .withColumn("PassengerId", _passenger_id())
-        .where(F.col("PassengerId").isNotNull())
-        .select(*UPSERT_COLUMNS, "line_no")
-    )
-    if current is not None:
-        incoming = incoming.unionByName(current.join(superseded, "file_id", "left_anti").select(*UPSERT_COLUMNS, "line_no"))
-    return latest_per_key(incoming, ["voyage_id", "PassengerId"], ["landed_at", "file_id", "line_no"])
+    rows = batch.withColumn("PassengerId", _passenger_id()).where(F.col("PassengerId").isNotNull())
+    rows = rows.select("voyage_id", "PassengerId", *MANIFEST_COLUMNS[1:], "file_id", "line_no")
+    if known is not None:
+        rows = rows.unionByName(known)
+    return latest_per_key(rows, ["voyage_id", "PassengerId", "file_id"], ["line_no"])
+
+
+def current_passengers(versions: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per passenger: the record of the latest landed file that no other file replaces."""
+    superseded = files.where(F.col("replaces_file_id").isNotNull()).select(F.col("replaces_file_id").alias("file_id"))
+    live = files.select("file_id", "landed_at").join(superseded.distinct(), "file_id", "left_anti")
+    latest = latest_per_key(versions.join(live, "file_id"), ["voyage_id", "PassengerId"], ["landed_at", "file_id", "line_no"])
+    return latest.select(*UPSERT_COLUMNS)
 
 
 def manifest_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every landed batch into a current passenger table and return it."""
+    """Merge the landed files batch by batch into a lasting table and return the current passengers."""
     lines = read_table(spark, base_dir, "manifest_lines")
-    files = read_table(spark, base_dir, "manifest_files")
     ws = Workspace(spark, "manifest_current")
     ws.ensure_namespace()
-    name = ws.table("current_passengers")
-    merged = merge_current(None, manifest_records(lines), files)
-    replace_table(merged, name)
-    return spark.table(name).select(*UPSERT_COLUMNS)
+    name = ws.table("passenger_versions")
+    for n in range(MERGE_BATCHES):
+        batch = manifest_records(lines.where(F.pmod("file_id", F.lit(MERGE_BATCHES)) == n))
+        replace_table(merge_versions(spark.table(name) if n else None, batch), name)
+    return current_passengers(spark.table(name), read_table(spark, base_dir, "manifest_files"))
 
 
 # --- the same results stated in DuckDB SQL, used by the tests ----------------------

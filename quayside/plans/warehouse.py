@@ -86,7 +86,8 @@ def replace_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = ())
     staging = qualified(db, f"{table}__staging_{uuid.uuid4().hex[:8]}")
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # A few files of good size per partition, instead of one per partition and task.
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").format("parquet").partitionBy(*partition_by)
     writer.saveAsTable(staging)
     spark.sql(f"DROP TABLE IF EXISTS {qualified(db, table)}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {qualified(db, table)}")

@@ -16,11 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quayside import MANIFEST_COLUMNS
-from quayside.functions.csvtext import field_at
-from quayside.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
+from quayside.functions.csvtext import field_at, positional_names
 
 DEFAULT_CHUNK_LINES = 1_000_000
 # A null value that never occurs in text, so "" is read as an empty string.
@@ -91,12 +90,6 @@ def stage_manifest_files(lines: DataFrame, folder: str, **kw) -> None:
     stage_text_files(lines, folder, header=True, **kw)
 
 
-def file_folders(folder: str, file_ids: Sequence[int], key: str = "file_id") -> list[str]:
-    """Paths of the staged folders of the listed files."""
-    root = folder.rstrip("/")
-    return [f"{root}/{key}={int(i)}" for i in file_ids]
-
-
 def _reader(spark: SparkSession, schema: StructType, header: bool):
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option(
         "header", "true" if header else "false"
@@ -107,10 +100,10 @@ def read_staged_manifests(
     spark: SparkSession,
     folder: str,
     headers: DataFrame,
-    file_ids: Sequence[int] | None = None,
+    files: DataFrame | None = None,
     *,
+    width: int = len(MANIFEST_COLUMNS),
     check_shape: bool = False,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Read staged manifest CSV files into file_id plus the twelve raw string columns.
 
@@ -120,23 +113,25 @@ def read_staged_manifests(
     Spark's CSV source drops the header at the top of each part. ``headers``
     holds (file_id, positions) for files whose header is not the standard
     order (see :func:`quayside.sources.manifests.nonstandard_headers`); their
-    values are moved under the right names. ``file_ids`` limits the read to
-    the listed files' folders, so other files are never opened.
+    values are moved under the right names. ``files`` (with a ``file_id``)
+    limits the read to files listed there: the scan is joined with the list on
+    its partition column, which lets Spark leave out all other folders. A listed
+    file without lines gives no rows. ``width`` is the most fields a file has.
     """
-    fields_schema = [StructField(c, StringType()) for c in POSITIONAL]
+    names = positional_names(len(MANIFEST_COLUMNS) if check_shape else width)
+    fields_schema = [StructField(c, StringType()) for c in names] + [StructField("file_id", LongType())]
     if check_shape:
-        fields_schema.append(StructField("_corrupt_record", StringType()))
+        fields_schema.insert(-1, StructField("_corrupt_record", StringType()))
     schema = StructType(fields_schema)
     reader = _reader(spark, schema, header=True).option("basePath", folder)
     if check_shape:
         reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
-    paths = file_folders(folder, file_ids) if file_ids is not None else [folder]
-    if not paths:
-        return spark.createDataFrame([], _manifest_schema(with_file=True))
-    raw = reader.csv(paths).withColumn("file_id", F.col("file_id").cast("bigint"))
-    raw = raw.join(sized_broadcast(headers, broadcast_rows), "file_id", "left")
-    fields = F.array(*[F.col(c) for c in POSITIONAL])
-    default = F.array(*[F.lit(i + 1) for i in range(len(POSITIONAL))])
+    raw = reader.csv(folder)
+    if files is not None:
+        raw = raw.join(files.select("file_id").distinct(), "file_id", "left_semi")
+    raw = raw.join(headers, "file_id", "left")
+    fields = F.array(*[F.col(c) for c in names])
+    default = F.array(*[F.lit(i + 1) for i in range(len(MANIFEST_COLUMNS))])
     pos = F.coalesce(F.col("positions"), default)
     shape = [F.col("_corrupt_record").isNotNull().alias("bad_shape")] if check_shape else []
     return raw.select(
@@ -146,11 +141,6 @@ def read_staged_manifests(
     )
 
 
-def _manifest_schema(with_file: bool) -> StructType:
-    fields = [StructField("file_id", StringType())] if with_file else []
-    return StructType(fields + [StructField(c, StringType()) for c in MANIFEST_COLUMNS])
-
-
 def positional_manifest_schema(partition_columns: Sequence[tuple[str, str]] = ()) -> StructType:
     """Twelve positional string columns, plus any partition columns of the landing layout."""
     fields = [StructField(c, StringType()) for c in POSITIONAL]
@@ -165,13 +155,13 @@ def _type(type_name: str):
     return {"bigint": LongType(), "int": IntegerType()}[type_name]
 
 
-def values_by_own_header(raw: DataFrame, *, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def values_by_own_header(raw: DataFrame) -> DataFrame:
     """Put each value of positionally read CSV rows under the name its file's header gives.
 
     ``raw`` must come straight from a multi-line CSV scan (header not skipped):
     such files are never split, so each file is read whole by one task in line
     order and its first row is its header. Headers are found per file with one
-    small aggregate and joined back (broadcast after a size check).
+    small aggregate and joined back.
     Output: every non-positional column of ``raw``, ``header`` (the header
     fields), then the twelve manifest columns.
     """
@@ -188,7 +178,7 @@ def values_by_own_header(raw: DataFrame, *, broadcast_rows: int = DEFAULT_BROADC
         "_head_seq",
         F.array(*[F.array_position("header", c).cast("int") for c in MANIFEST_COLUMNS]).alias("positions"),
     )
-    data = raw.join(sized_broadcast(heads, broadcast_rows), "_path").where(F.col("_seq") != F.col("_head_seq"))
+    data = raw.join(heads, "_path").where(F.col("_seq") != F.col("_head_seq"))
     return data.select(
         *other,
         "header",

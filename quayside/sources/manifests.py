@@ -5,8 +5,8 @@ rows; line 1 of a file is its header. A record is a data line (line_no > 1)
 split as RFC 4180 CSV, with each value put under the column its file's header
 names. Most files use the standard header order, so only files with another
 header need a lookup: those few rows form a per-file table that is joined to
-the lines by ``file_id`` (broadcast once its size is checked), and every other
-line keeps the standard positions. No shuffle of the lines is needed.
+the lines by ``file_id``, and every other line keeps the standard positions. The
+widest header sets how many fields are read, so further columns do no harm.
 """
 
 from pyspark.sql import DataFrame
@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from quayside import MANIFEST_COLUMNS, STANDARD_HEADER
 from quayside.functions.csvtext import field_at, with_csv_fields
-from quayside.operators.partitioning import spread_small_input
-from quayside.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
+from quayside.operators.partitioning import deal_for_parsing
 
 
 def _standard_positions() -> F.Column:
     return F.array(*[F.lit(i + 1) for i in range(len(MANIFEST_COLUMNS))])
 
 
-# Headers are parsed up to this many names; columns listed later are not found.
-HEADER_WIDTH = 64
+def header_width(lines: DataFrame) -> int:
+    """Most fields that any file's header can have, and twelve at least (one small aggregate)."""
+    commas = F.length("line") - F.length(F.replace("line", F.lit(","), F.lit("")))
+    heads = lines.where((F.col("line_no") == 1) & (F.col("line") != STANDARD_HEADER))
+    return max(len(MANIFEST_COLUMNS), heads.agg(F.max(commas + 1)).first()[0] or 0)
 
 
 def _positions(names: F.Column) -> F.Column:
@@ -31,19 +33,22 @@ def _positions(names: F.Column) -> F.Column:
     return F.array(*[F.array_position(names, c).cast("int") for c in MANIFEST_COLUMNS])
 
 
-def header_lines(lines: DataFrame, *, nonstandard_only: bool = True) -> DataFrame:
+def header_lines(lines: DataFrame, *, nonstandard_only: bool = True, width: int | None = None) -> DataFrame:
     """(file_id, line, names) of each file's header (line 1), parsed as CSV."""
     heads = lines.where(F.col("line_no") == 1)
     if nonstandard_only:
         heads = heads.where(F.col("line") != STANDARD_HEADER)
-    parsed = with_csv_fields(heads.select("file_id", "line"), "line", HEADER_WIDTH, keep=["file_id", "line"])
-    return parsed.select("file_id", "line", F.filter("fields", lambda x: x.isNotNull()).alias("names"))
+    parsed = with_csv_fields(heads.select("file_id", "line"), "line", width or header_width(lines), keep=["file_id", "line"])
+    # An empty name keeps its place; only what lies behind the last name is cut.
+    last = F.coalesce(F.array_max(F.transform("fields", lambda x, i: F.when(x.isNotNull(), i + 1))), F.lit(0))
+    names = F.transform(F.slice("fields", F.lit(1), last), lambda x: F.coalesce(x, F.lit("")))
+    return parsed.select("file_id", "line", names.alias("names"))
 
 
-def nonstandard_headers(lines: DataFrame) -> DataFrame:
+def nonstandard_headers(lines: DataFrame, width: int | None = None) -> DataFrame:
     """(file_id, positions) of the files whose header differs from the standard one."""
     return (
-        header_lines(lines)
+        header_lines(lines, width=width)
         .select("file_id", _positions(F.col("names")).alias("positions"))
         .dropDuplicates(["file_id"])
     )
@@ -54,7 +59,6 @@ def manifest_records(
     files: DataFrame | None = None,
     *,
     keep_fields: bool = False,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Parse manifest lines into records with the twelve raw string columns.
 
@@ -63,15 +67,16 @@ def manifest_records(
     ``files`` given, only files listed there are kept. ``keep_fields`` also
     returns ``bad_shape``: the record does not have exactly twelve fields.
     """
-    headers = nonstandard_headers(lines)
-    data = spread_small_input(lines).where(F.col("line_no") > 1)
+    width = header_width(lines)
+    headers = nonstandard_headers(lines, width)
+    data = deal_for_parsing(lines).where(F.col("line_no") > 1)
     if files is not None:
         per_file = files.select("file_id").dropDuplicates(["file_id"]).join(
             headers, "file_id", "left"
         )
-        data = data.join(sized_broadcast(per_file, broadcast_rows), "file_id", "inner")
+        data = data.join(per_file, "file_id", "inner")
     else:
-        data = data.join(sized_broadcast(headers, broadcast_rows), "file_id", "left")
+        data = data.join(headers, "file_id", "left")
     data = data.select(
         "file_id",
         "voyage_id",
@@ -79,7 +84,7 @@ def manifest_records(
         "line",
         F.coalesce(F.col("positions"), _standard_positions()).alias("positions"),
     )
-    parsed = with_csv_fields(data, "line", len(MANIFEST_COLUMNS))
+    parsed = with_csv_fields(data, "line", len(MANIFEST_COLUMNS) if keep_fields else width)
     cols = [
         field_at(F.col("fields"), F.col("positions")[i]).alias(name)
         for i, name in enumerate(MANIFEST_COLUMNS)

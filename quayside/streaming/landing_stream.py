@@ -81,8 +81,24 @@ def clean_ingest_writer(table_dir: str):
 
 
 def raw_records_writer(table_dir: str):
-    """Keep each batch's raw records with their file_id (the bronze table)."""
-    return batch_folder_writer(table_dir, lambda r: r)
+    """Keep each batch's raw records with their file_id (the bronze table).
+
+    Another stream reads this table's files. A replayed batch that was already
+    written in full is therefore left as it is: new files would be read again.
+    """
+    write = batch_folder_writer(table_dir, lambda r: r)
+
+    def write_once(records: DataFrame, batch_id: int) -> None:
+        if not _exists(records.sparkSession, f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}/_SUCCESS"):
+            write(records, batch_id)
+
+    return write_once
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file is there, on whatever storage the path names."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
 
 
 def read_batch_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.casts import legacy_int, lenient_double, roster_int, strict_int
 from quayside.functions.labels import AGE_BOUNDS, AGE_LABELS, bucketize, cabin_deck, surname, title
+from quayside.plans.passenger_reports import age_bins, family_size
 
 DOUBLES = [
     ("34", 34.0), (" 34 ", 34.0), ("34.0", 34.0), (".5", 0.5), ("1.", 1.0), ("1e2", 100.0),
@@ -80,3 +81,11 @@ def test_name_labels(spark):
 def test_cabin_deck(spark):
     df = spark.createDataFrame([(" c23 C25",), ("",), ("  ",), (None,), ("B5",)], "c string")
     assert [r[0] for r in df.select(cabin_deck("c")).collect()] == ["C", None, None, None, "B"]
+
+
+def test_line_ends_and_huge_numbers(spark):
+    df = spark.createDataFrame([("34\n",)], "t string")
+    assert df.select(lenient_double("t"), legacy_int("t"), strict_int("t")).first() == (None, None, None)
+    big = spark.createDataFrame([("2147483647", "1", 1e30)], "SibSp string, Parch string, Age double")
+    assert big.select(family_size()).first()[0] is None
+    assert [tuple(r) for r in age_bins(big).collect()] == [(None, 1)]

@@ -71,7 +71,7 @@ def test_staged_files_read_back_as_the_lines_say(spark, scratch):
     lines = _manifest_lines(spark)
     landing = f"{scratch}/landing"
     stage_manifest_files(lines, landing, chunk_lines=1)
-    staged = read_staged_manifests(spark, landing, nonstandard_headers(lines), [1, 2, 3])
+    staged = read_staged_manifests(spark, landing, nonstandard_headers(lines))
     direct = manifest_records(lines).drop("voyage_id", "line_no")
     assert sorted(map(tuple, staged.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
     own = read_manifest_csv(spark, [landing], base_path=landing).drop("header", "chunk")
@@ -84,7 +84,7 @@ def test_listed_read_skips_other_files(spark, scratch):
     lines = _manifest_lines(spark)
     landing = f"{scratch}/landing"
     stage_manifest_files(lines, landing)
-    staged = read_staged_manifests(spark, landing, nonstandard_headers(lines), [2])
+    staged = read_staged_manifests(spark, landing, nonstandard_headers(lines), spark.createDataFrame([(2,)], "file_id bigint"))
     assert [r["file_id"] for r in staged.collect()] == [2]
 
 

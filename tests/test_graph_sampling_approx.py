@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from quayside.operators.components import component_roots, connected_components
+from quayside.operators.components import component_roots
 from quayside.plans import manifest_checks as mc
 from quayside.plans import passenger_reports as pr
 from quayside.plans import voyage_reports as vr
@@ -45,15 +45,14 @@ def _union_find_groups(edges):
     return out
 
 
-def test_components_on_a_small_graph(spark):
+def test_travel_groups_on_a_small_graph(spark):
     # Made-up graph: a chain a-b-c through two keys, d alone, e linked to itself only.
     edges = spark.createDataFrame(
-        [(1, "c", "k1"), (1, "a", "k1"), (1, "b", "k2"), (1, "c", "k2"), (1, "d", "k3"), (2, "a", "k1"), (1, "e", "e")],
-        "scope int, m string, k string",
+        [(1, "c", "T", "k1"), (1, "a", "T", "k1"), (1, "b", "C", "k2"), (1, "c", "C", "k2"), (1, "d", "T", "k3"), (2, "a", "T", "k1"), (1, "e", "P", "e")],
+        "voyage_id int, PassengerId string, kind string, token string",
     )
-    comp = connected_components(edges, ["scope", "m"], ["scope", "k"], "m", Workspace(spark, "cc").path("cc"), scope=["scope"])
-    got = {(r["scope"], r["m"]): r["component"] for r in comp.collect()}
-    assert got == {(1, "a"): "a", (1, "b"): "a", (1, "c"): "a", (1, "d"): "d", (2, "a"): "a", (1, "e"): "e"}
+    got = {tuple(r) for r in vr.travel_groups(edges, Workspace(spark, "cc")).collect()}
+    assert got == {(1, "a", "a", 3), (1, "b", "a", 3), (1, "c", "a", 3), (1, "d", "d", 1), (1, "e", "e", 1), (2, "a", "a", 1)}
 
 
 def test_component_roots_match_union_find(spark):

@@ -77,3 +77,13 @@ def test_hourly_counts_equal_the_batch_count(spark):
         ("2024-01-01 10:00:00", "3", 1),
         ("2024-01-03 08:00:00", "2", 2),
     ]
+
+
+def test_replayed_raw_batch_keeps_its_files(spark):
+    ws = Workspace(spark, "raw_replay")
+    writer = raw_records_writer(ws.path("bronze"))
+    batch = spark.range(3).withColumnRenamed("id", "file_id")
+    writer(batch, 0)
+    before = sorted(spark.read.parquet(ws.path("bronze")).inputFiles())
+    writer(batch, 0)
+    assert sorted(spark.read.parquet(ws.path("bronze")).inputFiles()) == before

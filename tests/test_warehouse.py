@@ -5,9 +5,17 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.plans.passenger_etl import read_passengers, run_passenger_etl
+from quayside import STANDARD_HEADER
+from quayside.plans.passenger_etl import read_listed_manifests, read_passengers, run_passenger_etl
 from quayside.plans.roster_jobs import ensure_people_table, ingest_roster, read_people
-from quayside.plans.table_jobs import declare_external_manifests, run_typed_load
+from quayside.plans.table_jobs import (
+    TYPED_DDL,
+    declare_external_manifests,
+    managed_table_preview,
+    passenger_typed_load,
+    run_typed_load,
+)
+from quayside.plans.voyage_reports import current_passengers, merge_versions
 from quayside.plans.warehouse import (
     create_table,
     drop_table,
@@ -20,8 +28,9 @@ from quayside.plans.warehouse import (
 )
 from quayside.plans.workspace import Workspace
 from quayside.sources.landing import read_csv, stage_manifest_files
+from quayside.sources.manifests import manifest_records
 from quayside.sources.tables import read_table
-from quayside.testing import row_bag
+from tests.row_bags import row_bag
 
 
 def _bag(df):
@@ -143,16 +152,71 @@ def test_inventory_lists_tables_not_views(spark):
     assert _bag(table_inventory(spark, ws.namespace)) == [("nulls", 2)]
 
 
-def test_long_file_lists_read_the_same_rows_through_the_pruned_join(spark, sf001, monkeypatch):
-    import quayside.plans.passenger_etl as pe
-
+def test_listed_files_are_read_with_pruned_folders(spark, sf001):
     lines, files = read_table(spark, sf001, "manifest_lines"), read_table(spark, sf001, "manifest_files")
-    ws = Workspace(spark, "long_list")
-    landing = ws.path("landing", "manifests")
+    landing = Workspace(spark, "listed").path("landing", "manifests")
     stage_manifest_files(lines, landing)
     some = files.where(F.col("office") == "east")
-    by_paths = row_bag(pe.read_listed_manifests(spark, landing, lines, some).collect())
-    monkeypatch.setattr(pe, "short_file_list", lambda files, limit=0: None)
-    pruned = pe.read_listed_manifests(spark, landing, lines, some)
-    assert row_bag(pruned.collect()) == by_paths
-    assert "dynamicpruning" in pruned._jdf.queryExecution().executedPlan().toString().lower()
+    staged = read_listed_manifests(spark, landing, lines, some)
+    assert row_bag(staged.collect()) == row_bag(manifest_records(lines, some).select(staged.columns).collect())
+    assert "dynamicpruning" in staged._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def _headed(spark, files):
+    rows = [(i, 1, n, line) for i, text in files.items() for n, line in enumerate(text, 1)]
+    return spark.createDataFrame(rows, "file_id bigint, voyage_id bigint, line_no int, line string")
+
+
+def test_wide_headers_blank_names_and_files_without_lines(spark):
+    # Made-up records. File 1 has a column before the twelve, file 2 a column without a name.
+    names, values = STANDARD_HEADER.split(","), '1,1,1,"A, Mrs. B",female,30,0,0,T1,10.5,,S'
+    lines = _headed(spark, {
+        1: ["Desk," + STANDARD_HEADER, "x," + values],
+        2: [",".join([*names[:4], "", *names[4:]]), values.replace('B"', 'B",gone')],
+        3: [STANDARD_HEADER, values],
+    })
+    files = spark.createDataFrame([(1,), (2,), (3,), (4,)], "file_id bigint")
+    landing = Workspace(spark, "wide").path("landing", "manifests")
+    stage_manifest_files(lines, landing)
+    for records in (manifest_records(lines, files), read_listed_manifests(spark, landing, lines, files)):
+        got = {r["file_id"]: (r["Name"], r["Sex"], r["Age"], r["Embarked"]) for r in records.collect()}
+        assert got == {i: ("A, Mrs. B", "female", "30", "S") for i in (1, 2, 3)}
+
+
+def test_merging_files_in_any_order_gives_the_full_run(spark):
+    # Made-up case: file 3 replaces file 2 and leaves out passenger 7, whose record in file 1 counts again.
+    row = '{},1,1,"A, Mrs. B",female,30,0,0,T1,10.5,,S'
+    lines = _headed(spark, {f: [STANDARD_HEADER, *(row.format(p) for p in ids)] for f, ids in {1: (7, 8), 2: (7,), 3: (9,)}.items()})
+    files = spark.sql("SELECT id AS file_id, timestamp_seconds(id) AS landed_at, if(id = 3, 2L, NULL) AS replaces_file_id FROM range(1, 4)")
+    for order in ((1, 2, 3), (3, 2, 1), (2, 1, 2, 3, 3)):
+        known = None
+        for file in order:
+            known = merge_versions(known, manifest_records(lines.where(F.col("file_id") == file)))
+        got = {(r["PassengerId"], r["file_id"]) for r in current_passengers(known, files).collect()}
+        assert got == {("7", 1), ("8", 1), ("9", 3)}
+
+
+def test_external_table_has_twelve_typed_columns_and_stops_at_bad_values(spark):
+    ws = Workspace(spark, "external")
+    ws.ensure_namespace()
+    good, bad = '1,1,1,"",female,30,0,0,T1,10.5,,S', '2,1,1,"B",female,old,0,0,T1,10.5,,S'
+    for name, rows in (("good", [good]), ("bad", [good, bad])):
+        stage_manifest_files(_headed(spark, {1: [STANDARD_HEADER, *rows]}), ws.path(name))
+        declare_external_manifests(spark, ws.table(name), ws.path(name))
+        create_table(spark, ws.table(f"{name}_copy"), TYPED_DDL)
+    assert spark.table(ws.table("good")).columns == STANDARD_HEADER.split(",")
+    insert_select(spark.table(ws.table("good")), ws.table("good_copy"))
+    copied = spark.table(ws.table("good_copy")).collect()
+    assert [(r["PassengerId"], r["Name"], r["Age"], r["Cabin"]) for r in copied] == [(1, "", 30.0, None)]
+    with pytest.raises(Exception, match="(?i)malformed|cannot be|failed"):
+        insert_select(spark.table(ws.table("bad")), ws.table("bad_copy"))
+
+
+def test_rejected_files_are_listed_and_preview_shows_loaded_rows(spark, sf001):
+    lines = _headed(spark, {1: [STANDARD_HEADER, '1,1,1,"",female,30,0,0,T1,10.5,,S'], 2: [STANDARD_HEADER, "x,1,1,B,f,1,0,0,T,1,,S"]})
+    files = spark.createDataFrame([(1, "a.csv"), (2, "b.csv")], "file_id bigint, file_name string")
+    name, rejected = run_typed_load(spark, lines, files, Workspace(spark, "typed_reject"))
+    assert spark.table(name).count() == 1
+    assert [(r["file_id"], r["file_name"]) for r in rejected.collect()] == [(2, "b.csv")]
+    preview, loaded = managed_table_preview(spark, sf001).collect(), row_bag(passenger_typed_load(spark, sf001).collect())
+    assert len(preview) == min(10, sum(loaded.values())) and not row_bag(preview) - loaded
