@@ -54,7 +54,7 @@ CLEAN_DDL = ", ".join(
 TYPED_TABLE = "passengers_typed"
 
 
-def _strict(c: str) -> F.Column:
+def strict_value(c: str) -> F.Column:
     if c in INT_COLUMNS:
         return strict_int(c)
     if c in DOUBLE_COLUMNS:
@@ -67,10 +67,10 @@ def typed_check(records: DataFrame) -> DataFrame:
     fails = F.lit(False)
     for c in MANIFEST_COLUMNS:
         if c in INT_COLUMNS or c in DOUBLE_COLUMNS:
-            fails = fails | (F.col(c).isNotNull() & _strict(c).isNull())
+            fails = fails | (F.col(c).isNotNull() & strict_value(c).isNull())
     if "bad_shape" in records.columns:
         fails = fails | F.col("bad_shape")
-    return records.select("file_id", *[_strict(c).alias(c) for c in MANIFEST_COLUMNS], fails.alias("fails"))
+    return records.select("file_id", *[strict_value(c).alias(c) for c in MANIFEST_COLUMNS], fails.alias("fails"))
 
 
 def missing_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
@@ -81,6 +81,18 @@ def missing_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFra
     return files.select("file_id").join(present, "file_id", "left_anti")
 
 
+def recreate_typed_table(rows: DataFrame, name: str) -> None:
+    """Recreate a managed typed table and insert the rows by position, swapping it in once it is filled."""
+    spark = rows.sparkSession
+    db, tname = split_name(name)
+    staging = qualified(db, f"{tname}__load")
+    drop_table(spark, staging)
+    create_table(spark, staging, TYPED_DDL, comment="strict typed passenger load")
+    insert_select(rows, staging)
+    drop_table(spark, name)
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+
+
 def run_typed_load(
     spark: SparkSession,
     lines: DataFrame,
@@ -112,13 +124,7 @@ def run_typed_load(
     rejected_files = spark.read.parquet(ws.path("typed_load", "rejected_files"))
     accepted = checked.join(rejected_files, "file_id", "left_anti").select(*MANIFEST_COLUMNS)
     name = ws.table(table)
-    db, tname = split_name(name)
-    staging = qualified(db, f"{tname}__load")
-    drop_table(spark, staging)
-    create_table(spark, staging, TYPED_DDL, comment="strict typed passenger load")
-    insert_select(accepted, staging)
-    drop_table(spark, name)
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    recreate_typed_table(accepted, name)
     return name, rejected_files
 
 
