@@ -1,6 +1,6 @@
-"""Removing passages that repeat across documents, by MinHash over paragraphs.
+"""Removing passages that repeat across documents: similar paragraphs, then equal runs of words.
 
-A paragraph is a line of at least ``MIN_WORDS`` words; shorter ones (headings,
+**Paragraphs** are found by MinHash. A paragraph is a line of at least ``MIN_WORDS`` words; shorter ones (headings,
 list items) repeat for good reasons. Two paragraphs are linked where the Jaccard
 similarity of their five-word shingles is ``SIMILARITY`` or more.
 
@@ -14,18 +14,29 @@ similarity of their five-word shingles is ``SIMILARITY`` or more.
 4. Linked paragraphs form a passage. Its first occurrence, by document id and
    position, stays; the others are removed.
 
+**Runs** are found in what then remains, whatever lines they stand in: every run of
+``RUN`` or more words that also stands elsewhere, to its exact ends.
+
+1. Of the hashes of all ``ANCHOR``-word windows, those stay that are the lowest of
+   some ``RUN - ANCHOR + 1`` neighbours. Equal runs keep equal ones, at least one each.
+2. Only near hashes that occur twice, all ``RUN``-word windows are compared. The first
+   place of each window stays, and neighbouring windows that are removed form a run.
+
+A window that overlaps its own next occurrence (one word over and over) does not
+count as repeated within its document, only across documents.
+
 Null and empty texts have no paragraphs. Rows with the same id count as one
 document; spans are only cut where the text there is the one that was found.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.texts import byte_column, read_documents, with_new_texts, written
@@ -40,6 +51,9 @@ RECALL = 0.999
 ROWS = 4
 #: Most paragraphs of one band that a task compares at a time.
 CELL = 2_000
+#: Fewest words of a repeated run that is found in any place.
+RUN = 50
+ANCHOR = 25
 
 
 def bands_for(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = ROWS) -> int:
@@ -196,12 +210,128 @@ def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def slide(join: Callable, values: np.ndarray, size: int) -> np.ndarray:
+    """``join`` over every window of ``size`` values, which may count values twice where it overlaps."""
+    if len(values) < size:
+        return values[:0]
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = join(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def run_hashes(words: list[bytes], size: int) -> np.ndarray:
+    """A 64-bit hash for every run of ``size`` words; none where there are fewer."""
+    own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return slide(lambda a, b: mix(mix(a) + b), own, size)
+
+
+def anchors(words: list[bytes], size: int = ANCHOR, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the windows that are the lowest of some ``run - size + 1`` neighbours."""
+    hashes, near = run_hashes(words, size), run - size + 1
+    lowest = slide(np.minimum, hashes, near)
+    if not len(lowest):
+        return np.zeros(0, np.int64), lowest
+    at = np.flatnonzero(slide(np.maximum, np.pad(lowest, near - 1), near) == hashes)
+    return at, hashes[at]
+
+
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, in bytes."""
+    codes = np.frombuffer(text, np.uint8)
+    inside = np.pad(((codes != 32) & ((codes < 9) | (codes > 13))).astype(np.int8), 1)
+    edges = np.diff(inside)
+    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+
+
+def windows_near(text: bytes, near: list[int], gone: list[dict]) -> tuple[np.ndarray, ...]:
+    """The ``RUN``-word windows around the anchors ``near`` that touch no span of ``gone``.
+
+    Their first words, starts, ends and hashes, and whether they overlap an equal window.
+    """
+    hashes = run_hashes(text.lower().split(), RUN)
+    starts, ends = word_places(text)
+    wanted = np.zeros(len(hashes), bool)
+    for at in near:
+        wanted[max(at - RUN + ANCHOR, 0) : at + 1] = True
+    for span in gone:
+        first, end = np.searchsorted(starts, [span["start"], span["end"]])
+        wanted[max(first - RUN + 1, 0) : end] = False
+    at = np.flatnonzero(wanted)
+    at = at[np.argsort(hashes[at], kind="stable")]
+    found = hashes[at]
+    close = np.flatnonzero((found[1:] == found[:-1]) & (np.diff(at) < RUN))
+    return at, starts[at], ends[at + RUN - 1], found.view(np.int64), np.isin(found, found[close])
+
+
+def repeated_runs(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """Every occurrence of equal runs of at least ``RUN`` words outside the spans ``removed``, as ``repeated_passages`` has them."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [anchors(text.lower().split()) for text in byte_column(batch, "text")]
+            if found:
+                rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
+                at, hashes = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(rows)), pa.array(at), pa.array(hashes.view(np.int64))], names=["doc_id", "at", "hash"]
+                )
+
+    texts = docs.select("doc_id", "text")
+    marks = written(texts.mapInArrow(find_anchors, f"doc_id {kind}, at long, hash long"), "run_anchors")
+    twice = marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    near = marks.join(twice, "hash").groupBy(F.col("doc_id").alias("near_id")).agg(F.collect_set("at").alias("near"))
+    gone = removed.groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    near = near.join(gone, F.col("near_id").eqNullSafe(F.col("gone_id")), "left")
+
+    def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = zip(byte_column(batch, "text"), batch.column("near").to_pylist(), batch.column("gone").to_pylist())
+            for i, (text, near, gone) in enumerate(places):
+                columns = windows_near(text, near, gone or [])
+                ids = batch.column("doc_id").take(pa.array(np.full(len(columns[0]), i)))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "at", "start", "end", "hash", "loops"])
+
+    around = texts.join(near, F.col("doc_id").eqNullSafe(F.col("near_id"))).select("doc_id", "text", "near", "gone")
+    windows = around.mapInArrow(find_windows, f"doc_id {kind}, at long, start long, end long, hash long, loops boolean")
+    windows = written(windows.dropDuplicates(["doc_id", "at", "hash"]), "run_windows")
+    in_document = windows.groupBy("hash", "doc_id").agg(
+        F.min(F.struct("at", "start")).alias("place"), F.when(F.max("loops"), 1).otherwise(F.count("*")).alias("copies")
+    )
+    firsts = in_document.groupBy("hash").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.sum("copies").alias("copies")
+    ).where("copies > 1")
+    elsewhere = ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    hits = windows.join(firsts, "hash").withColumn("removed", elsewhere | (~F.col("loops") & (F.col("at") != F.col("first.place.at"))))
+    hits = hits.withColumn("shift", F.when(F.col("removed") & ~F.col("loops"), F.col("first.place.at") - F.col("at")).otherwise(0))
+    of_run = ["doc_id", "removed", "first_doc_id", "shift"]
+    hits = hits.withColumn("first_doc_id", F.col("first.doc_id"))
+    hits = hits.withColumn("run", F.col("at") - F.dense_rank().over(Window.partitionBy(*of_run).orderBy("at")))
+    return hits.groupBy(*of_run, "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("at") - F.min("at") + RUN).alias("n_words"),
+        F.unhex(F.lpad(F.hex(F.bit_xor("hash")), 16, "0")).alias("key"), F.max("copies").alias("copies"),
+        F.min_by(F.when(F.col("removed"), F.col("first.place.start")).otherwise(F.col("start")), "at").alias("first_start"),
+    ).select("doc_id", "start", "end", "n_words", "key", "copies", "first_doc_id", "first_start", "removed")
+
+
+def is_passage(text: bytes, key: bytes) -> bool:
+    """Whether this is the text of the paragraph or run with this key."""
+    words = text.lower().split()
+    if len(key) == 8:
+        return int(np.bitwise_xor.reduce(run_hashes(words, RUN))) == int.from_bytes(key)
+    return paragraph_key(words) == key
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY, recall: float = RECALL, cell: int = CELL) -> DataFrame:
     """Every occurrence of every passage that occurs more than once.
 
     Columns: ``doc_id, start, end`` (bytes), ``n_words``, ``key``, ``copies`` of the
     passage, the document and place of the first (``first_doc_id, first_start``),
-    and ``removed``, false for the first alone.
+    and ``removed``, false for the first alone. A paragraph that stays may hold a run
+    that is removed, which has a row of its own.
     """
     found = written(find_paragraphs(docs, bands_for(similarity, recall), min_words), "paragraphs")
     place = F.struct("doc_id", "start", "end")
@@ -214,10 +344,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     )
     passages = grouped.groupBy("root").agg(F.min("at").alias("first"), F.sum("copies").alias("copies")).where("copies > 1")
     of_key = grouped.select("key", "root").join(passages, "root").select("key", "first", "copies")
-    return found.drop("bands").join(of_key, "key").select(
+    similar = written(found.drop("bands").join(of_key, "key").select(
         "doc_id", "start", "end", "n_words", "key", "copies", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"),
         (~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") == F.col("first.start")))).alias("removed"),
-    )
+    ), "similar_paragraphs")
+    return similar.unionByName(repeated_runs(docs, similar.where("removed")))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -231,9 +362,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, simila
     joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
 
     def cut(text: bytes, spans: list[dict]) -> bytes | None:
-        for span in sorted(spans, key=lambda s: -s["start"]):
-            if paragraph_key(text[span["start"] : span["end"]].lower().split()) == span["key"]:
-                text = text[: span["start"]] + text[span["end"] + 1 :]
+        kept, at = [], 0
+        for start, end, key in sorted((s["start"], s["end"], s["key"]) for s in spans):
+            if is_passage(text[start:end], key):
+                kept.append(text[at:start])
+                at = max(at, end + 1)
+        text = b"".join([*kept, text[at:]])
         return text if text.split() else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,5 +379,5 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, simila
 
 
 def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Passages of at least twenty words that occur more than once in the documents."""
+    """Paragraphs of at least twenty words and runs of at least fifty that occur more than once in the documents."""
     return repeated_passages(read_documents(spark, base_dir)).drop("key")

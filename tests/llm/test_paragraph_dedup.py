@@ -62,3 +62,25 @@ def test_bands_and_cells():
     assert 1 - (1 - 0.8**4) ** bands_for(0.8, 0.999, 4) >= 0.999
     sets = [np.arange(a, a + 10, dtype=np.uint64) for a in (0, 1, 2, 50, 51, 90)]
     assert len(linked_in_cell(sets, 0.8)) == 3 and linked_in_cell(sets, 0.95) == []
+
+
+def test_runs_are_found_in_any_lines(spark):
+    rng = random.Random(18)
+    passage, own = prose(rng, 55), [prose(rng, 120) for _ in range(8)]
+    wrapped = "\n".join(" ".join(passage.split()[i : i + 9]) for i in range(0, 55, 9))
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage.upper()} {own[3]}", f"{own[4]}\n{wrapped}\n{own[5]}", passage, f"{own[6]} {passage[:150]} {own[7]}"]
+    docs = documents(spark, texts)
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()}
+    assert got == {0: texts[0], 1: f"{own[2]} {own[3]}", 2: f"{own[4]}\n{own[5]}", 4: texts[4]}
+    rows = repeated_passages(docs).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["copies"], r["first_doc_id"], r["first_start"], r["removed"]) for r in rows) == [
+        (i, 55, 4, 0, len(own[0]) + 1, i > 0) for i in range(4)
+    ]
+
+
+def test_runs_repeated_within_a_document_and_single_words(spark):
+    rng = random.Random(19)
+    passage, own = prose(rng, 70), [prose(rng, 90) for _ in range(3)]
+    texts = [f"{own[0]} {passage} {own[1]} {passage} {own[2]}", "x " * 500, "y " * 300 + own[0][:60], "y " * 400 + own[1][:60]]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert got == {0: f"{own[0]} {passage} {own[1]} {own[2]}", 1: texts[1], 2: texts[2], 3: own[1][:60]}
