@@ -138,10 +138,14 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that links reach from the document.
     """
-    prints = written(fingerprints(docs, id_col, text_col, shingle), "simhash")
+    return _grouped(written(fingerprints(docs, id_col, text_col, shingle), "simhash"), id_col, max_bits)
+
+
+def _grouped(prints: DataFrame, id_col: str, max_bits: int) -> DataFrame:
+    """``prints``, which are written, with the smallest id of each one's group; ids may be structs."""
     distinct = written(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "simhash_distinct")
     links = linked_fingerprints(distinct.select("fingerprint"), max_bits)
-    roots = component_roots(links, "a", "b", Workspace(docs.sparkSession, "simhash_groups").path("groups"))
+    roots = component_roots(links, "a", "b", Workspace(prints.sparkSession, "simhash_groups").path("groups"))
     grouped = distinct.join(roots.withColumnsRenamed({"node": "fingerprint"}), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
@@ -151,14 +155,16 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The document with the smallest ``doc_id`` of every group, with all its columns.
+    """One row of every group, with all its columns: the first by ``doc_id``, rows without one last.
 
-    Rows without a ``doc_id`` stay, and so do all rows of one id, as nothing
-    tells them apart.
+    Rows are told apart by a number of their own, so it does not matter whether ids
+    are missing or repeat.
     """
-    groups = near_duplicate_groups(docs, "doc_id", "text", shingle, max_bits)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    numbered = written(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("number")), "numbered_documents")
+    place = F.struct(F.col("document.doc_id").isNull().alias("no_id"), F.col("document.doc_id").alias("doc_id"), "number")
+    prints = written(fingerprints(numbered.select(place.alias("place"), "document.text"), "place", "text", shingle), "simhash")
+    gone = _grouped(prints, "place", max_bits).where("place.number <> component_id.number").select("place.number")
+    return numbered.join(gone, "number", "left_anti").select("document.*")
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,4 +59,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
     no_ids = docs.withColumn("doc_id", F.lit(None).cast("long"))
-    assert drop_near_duplicates(no_ids).count() == 5
+    assert sorted(r["text"] or "" for r in drop_near_duplicates(no_ids).collect()) == sorted(["", text, docs.collect()[2]["text"]])
+
+
+def test_one_row_stays_where_ids_repeat_or_are_missing(spark):
+    rng = random.Random(6)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (2, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (2, c)], key=str)
