@@ -16,13 +16,14 @@ items count once by their id, and repeated documents each get their own row.
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import alnum_words, byte_column, read_documents, rewrite_texts, written
+from quayside.llm.texts import alnum_words, byte_column, read_documents, rewrite_texts, with_new_texts, written
 
 WINDOW = 10
 #: Words of items in one automaton, which takes some 500 bytes a word.
@@ -148,13 +149,18 @@ def item_automata(items: DataFrame, window: int = WINDOW, block_words: int = BLO
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``(doc_id, n_words, spans, items)`` per document: the hit runs of words and the matching item ids."""
+    return _with_all_matches(docs.select("doc_id", "text"), items, window, block_words).drop("text")
+
+
+def _with_all_matches(rows: DataFrame, items: DataFrame, window: int, block_words: int) -> DataFrame:
+    """``rows`` with ``n_words``, ``spans`` and ``items`` of their texts, over all blocks of items."""
     spans, names = "array<struct<first:long,end:long>>", "array<string>"
-    rows = docs.select(
-        "doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(spans).alias("spans"), F.array().cast(names).alias("items")
+    rows = rows.select(
+        "*", F.lit(0).cast("long").alias("n_words"), F.array().cast(spans).alias("spans"), F.array().cast(names).alias("items")
     )
     for block, automaton in enumerate(item_automata(items, window, block_words)):
         rows = _with_matches(written(rows, "item_matches") if block else rows, automaton)
-    return rows.drop("text")
+    return rows
 
 
 def _with_matches(rows: DataFrame, automaton: ItemAutomaton) -> DataFrame:
@@ -194,10 +200,50 @@ def remove_items(
     """The documents without the runs of words that test items hold, with all their columns.
 
     A document that has more than ``max_coverage`` of its words in such runs is dropped.
+    The runs of all blocks of items are found before anything is cut, so the result
+    does not depend on how items fall into blocks.
     """
-    for block, automaton in enumerate(item_automata(items, window, block_words)):
-        docs = _without_items(written(docs, "items_removed") if block else docs, automaton, max_coverage)
-    return docs
+    automata = item_automata(items, window, block_words)
+    automaton = next(automata)
+    if next(automata, None) is None:
+        return _without_items(docs, automaton, max_coverage)
+    del automaton, automata
+
+    def cut(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = [[(s["first"], s["end"]) for s in spans] for spans in batch.column("spans").to_pylist()]
+            sizes = batch.column("n_words").to_pylist()
+            batch = batch.select(["document", "text"])
+            yield with_new_texts(batch, lambda i, text: None if _n_hit(hits[i]) > limit * sizes[i] else without_words(text, hits[i]))
+
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = byte_column(batch, "text")
+            document = pa.RecordBatch.from_struct_array(batch.column("document"))
+            yield with_new_texts(document, lambda i, _: texts[i])
+
+    rows, clean, limit = docs.select(F.struct(*docs.columns).alias("document"), "text"), None, max_coverage
+    while True:
+        found = written(_with_all_matches(rows, items, window, block_words), "item_matches")
+        free = found.where("size(spans) = 0").select("document", "text")
+        clean = free if clean is None else clean.union(free)
+        hit = found.where("size(spans) > 0")
+        if hit.isEmpty():
+            return clean.mapInArrow(restore, docs.schema)
+        # Again, as what a cut joins may match too; the limit is for the unchanged text.
+        rows, limit = hit.mapInArrow(partial(cut, limit=limit), rows.schema), 1.0
+
+
+def _n_hit(hits: list[tuple[int, int]]) -> int:
+    return sum(end - first for first, end in hits)
+
+
+def without_words(text: bytes, hits: list[tuple[int, int]]) -> bytes:
+    """The text without these runs of words, given in order."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    for first, end in reversed(hits):
+        text = text[: places[first][0]] + text[places[end - 1][1] :]
+    return text
 
 
 def _without_items(docs: DataFrame, automaton: ItemAutomaton, max_coverage: float) -> DataFrame:
@@ -206,12 +252,10 @@ def _without_items(docs: DataFrame, automaton: ItemAutomaton, max_coverage: floa
     def clean(text: bytes) -> bytes | None:
         words = alnum_words(text)
         hits = _merged(shared.value.match(words)[0])
-        if sum(end - first for first, end in hits) > max_coverage * len(words):
+        if _n_hit(hits) > max_coverage * len(words):
             return None
         while hits:  # again, as what a cut joins may match too
-            places = [m.span() for m in _WORD.finditer(text)]
-            for first, end in reversed(hits):
-                text = text[: places[first][0]] + text[places[end - 1][1] :]
+            text = without_words(text, hits)
             hits = _merged(shared.value.match(alnum_words(text))[0])
         return text
 

@@ -48,3 +48,17 @@ def test_passages_are_cut_and_copies_dropped(spark):
     assert alnum(got[0]["text"]) == alnum(left + " " + right) and got[0]["n_chars"] == len(got[0]["text"])
     assert got[2]["text"] == left and got[3]["text"] is None and got[0]["spans"] == 7
     assert remove_items(docs, tests.limit(0)).count() == 4
+
+
+def test_removal_does_not_depend_on_blocks(spark):
+    rng = random.Random(8)
+    words, other, left, right = prose(rng, 35).split(), prose(rng, 30), prose(rng, 60), prose(rng, 60)
+    items = [(1, " ".join(words[:30])), (2, " ".join(words[20:])), (3, other)]
+    both = f"{items[0][1]} {prose(rng, 40)} {other}"  # under half of it lies in either item, over half in both
+    split = f"{left} {' '.join(words[:8])} {other} {' '.join(words[8:16])} {right}"  # only the cut joins enough words of an item
+    docs = documents(spark, [f"{left} {' '.join(words)} {right}", both, left, None, split])
+    tests = spark.createDataFrame(items, "item_id int, text string")
+    for block_words in (10**6, 30):
+        got = {r["doc_id"]: r for r in remove_items(docs, tests, block_words=block_words).collect()}
+        assert {i: alnum(r["text"]) for i, r in got.items()} == {0: alnum(f"{left} {right}"), 2: alnum(left), 3: [], 4: alnum(f"{left} {right}")}
+        assert got[0]["n_chars"] == len(got[0]["text"]) and got[3]["text"] is None
