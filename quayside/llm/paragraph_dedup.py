@@ -19,25 +19,29 @@ similarity of their five-word shingles is ``SIMILARITY`` or more.
 
 1. Of the hashes of all ``ANCHOR``-word windows, those stay that are the lowest of
    some ``RUN - ANCHOR + 1`` neighbours. Equal runs keep equal ones, at least one each.
-2. Only near hashes that occur twice, all ``RUN``-word windows are compared. The first
-   place of each window stays, and neighbouring windows that are removed form a run.
+2. Only near hashes that occur twice outside the removed paragraphs, all ``RUN``-word
+   windows are compared. The first place of each window stays, and neighbouring
+   windows that are removed form a run.
 
 A window that overlaps its own next occurrence (one word over and over) does not
 count as repeated within its document, only across documents.
 
-Null and empty texts have no paragraphs. Rows with the same id count as one
-document; spans are only cut where the text there is the one that was found.
+A document is known by its id and text: rows that are equal in both keep or lose the
+same passages, and rows with a missing or repeated id are told apart by
+their texts. A missing id comes before all others. Null and empty texts have no
+paragraphs. All columns are carried along, whatever their names.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.llm.texts import byte_column, read_documents, with_new_texts, written
 from quayside.operators.components import component_roots
@@ -68,25 +72,50 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def paragraphs(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, list[bytes]]]:
-    """Start, end (in bytes) and lower-cased words of each paragraph."""
-    found, at = [], 0
+def paragraphs(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, list[bytes]]]:
+    """Start and end (in bytes), number of words before, and lower-cased words of each paragraph."""
+    found, at, before = [], 0, 0
     for line in text.split(b"\n"):
         words = line.lower().split()
         if len(words) >= min_words:
-            found.append((at, at + len(line), words))
+            found.append((at, at + len(line), before, words))
         at += len(line) + 1
+        before += len(words)
     return found
 
 
-def shingle_hashes(words: list[bytes], size: int = SHINGLE) -> np.ndarray:
-    """A 64-bit hash for every run of ``size`` words; of fewer words, one for all of them."""
-    own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    size = min(size, len(words))
-    total = np.zeros(len(words) - size + 1, np.uint64)
+def documents_by_content(docs: DataFrame) -> DataFrame:
+    """``(doc, text)``: texts with what tells documents apart, their id and a hash of the text."""
+    return docs.select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version")).alias("doc"), "text")
+
+
+def same_document(a: Column, b: Column) -> Column:
+    return a["id"].eqNullSafe(b["id"]) & (a["version"] == b["version"])
+
+
+def _schema(docs: DataFrame, columns: str) -> StructType:
+    """``doc`` as ``docs`` has it, and further columns."""
+    return StructType([docs.schema["doc"], *StructType.fromDDL(columns)])
+
+
+def shingle_hashes(paragraphs: list[list[bytes]], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for every run of ``size`` words of each paragraph, and where each one's hashes start.
+
+    A paragraph of fewer words has one for all of them.
+    """
+    lengths = np.array([len(words) for words in paragraphs])
+    if lengths.min() < size:
+        parts = [shingle_hashes([words], min(size, len(words)))[0] for words in paragraphs]
+        return np.concatenate(parts), np.cumsum([0, *map(len, parts)])[:-1]
+    own = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(paragraphs)), np.uint64, lengths.sum())
+    total = np.zeros(len(own) - size + 1, np.uint64)
     for i in range(size):
-        total = mix(total + own[i : len(words) - size + 1 + i])
-    return total
+        total = mix(total + own[i : len(total) + i])
+    inside, ends = np.ones(len(own), bool), np.cumsum(lengths)
+    for back in range(1, size):  # the last runs would reach into the next paragraph
+        inside[ends - back] = False
+    counts = lengths - size + 1
+    return total[inside[: len(total)]], np.cumsum(counts) - counts
 
 
 def band_hashes(hashes: np.ndarray, starts: np.ndarray, bands: int, rows: int = ROWS) -> np.ndarray:
@@ -96,7 +125,7 @@ def band_hashes(hashes: np.ndarray, starts: np.ndarray, bands: int, rows: int =
     for i, seed in enumerate(seeds):
         low = np.minimum.reduceat((hashes ^ seed) * np.uint64(0x9E3779B97F4A7C15), starts)
         out[:, i // rows] = mix(out[:, i // rows] + low)
-    return (out >> np.uint64(32)).astype(np.int64)
+    return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def paragraph_key(words: list[bytes]) -> bytes:
@@ -104,35 +133,30 @@ def paragraph_key(words: list[bytes]) -> bytes:
 
 
 def find_paragraphs(docs: DataFrame, bands: int, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, start, end, n_words, key, bands)`` for every paragraph."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "start", "end", "n_words", "key", "bands"]
-
-    def rows_of(found: list, id_type: pa.DataType) -> pa.RecordBatch:
-        hashes = [shingle_hashes(words) for *_, words in found]
-        starts = np.cumsum([0, *map(len, hashes)])[:-1]
-        ids, begins, ends, words = zip(*found)
-        values = band_hashes(np.concatenate(hashes), starts, bands).tolist()
-        columns = [ids, begins, ends, [len(w) for w in words], [paragraph_key(w) for w in words], values]
-        kinds = [id_type, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+    """``(doc, start, end, before, n_words, key, bands)`` for every paragraph."""
+    names = ["doc", "start", "end", "before", "n_words", "key", "bands"]
+
+    def rows_of(found: list, docs: pa.Array) -> pa.RecordBatch:
+        rows, begins, ends, before, words = zip(*found)
+        values = pa.array(band_hashes(*shingle_hashes(words), bands).ravel())
+        numbers = [pa.array(c, pa.int64()) for c in (begins, ends, before, [len(w) for w in words])]
+        columns = [docs.take(pa.array(rows)), *numbers, pa.array([paragraph_key(w) for w in words], pa.binary())]
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, bands), pa.int32()), values)
+        return pa.RecordBatch.from_arrays([*columns, lists], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            id_type = batch.schema.field("doc_id").type
             found, size = [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), byte_column(batch, "text")):
-                new = paragraphs(text, min_words)
-                found += [(doc_id, *p) for p in new]
+            for row, text in enumerate(byte_column(batch, "text")):
+                found += [(row, *p) for p in paragraphs(text, min_words)]
                 size += len(text)
-                if size > 4_000_000 and found:
-                    yield rows_of(found, id_type)
+                if size > 400_000 and found:
+                    yield rows_of(found, batch.column("doc"))
                     found, size = [], 0
             if found:
-                yield rows_of(found, id_type)
+                yield rows_of(found, batch.column("doc"))
 
-    schema = f"doc_id {kind}, start long, end long, n_words long, key binary, bands array<long>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.mapInArrow(run, _schema(docs, "start long, end long, before long, n_words long, key binary, bands array<int>"))
 
 
 def linked_in_cell(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -161,11 +185,11 @@ def link_paragraphs(docs: DataFrame, distinct: DataFrame, similarity: float = SI
     ``distinct`` has each paragraph's ``number``, ``key``, ``bands`` and one occurrence ``at``.
     """
     banded = distinct.select("number", F.posexplode("bands").alias("band", "value")).select(
-        "number", F.shiftleft(F.col("band").cast("long"), 32).bitwiseOR(F.col("value")).alias("band")
+        "number", (F.shiftleft(F.col("band").cast("long"), 32) + F.col("value")).alias("band")
     )
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = written(banded.join(shared, "band"), "shared_bands")
-    wanted = distinct.join(members.select("number").distinct(), "number", "left_semi").groupBy(F.col("at.doc_id").alias("id")).agg(
+    wanted = distinct.join(members.select("number").distinct(), "number", "left_semi").groupBy(F.col("at.doc").alias("of")).agg(
         F.collect_list(F.struct("number", "key", "at.start", "at.end")).alias("wanted")
     )
 
@@ -176,11 +200,11 @@ def link_paragraphs(docs: DataFrame, distinct: DataFrame, similarity: float = SI
                 for place in places:
                     words = text[place["start"] : place["end"]].lower().split()
                     if words and paragraph_key(words) == place["key"]:
-                        rows.append((place["number"], np.unique(shingle_hashes(words)).tobytes()))
+                        rows.append((place["number"], np.unique(shingle_hashes([words])[0]).tobytes()))
             numbers, sets = zip(*rows) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(sets, pa.binary())], names=["number", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "wanted")
+    texts = docs.join(wanted, same_document(F.col("doc"), F.col("of"))).select("text", "wanted")
     sets = written(texts.mapInArrow(shingles, "number long, shingles binary"), "paragraph_shingles").dropDuplicates(["number"])
 
     blocks = F.ceil(F.col("size") / cell).cast("int")
@@ -249,7 +273,8 @@ def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def windows_near(text: bytes, near: list[int], gone: list[dict]) -> tuple[np.ndarray, ...]:
     """The ``RUN``-word windows around the anchors ``near`` that touch no span of ``gone``.
 
-    Their first words, starts, ends and hashes, and whether they overlap an equal window.
+    Their first words, starts, ends and hashes, whether they overlap an equal window, and
+    for the first of equal windows how many there are (one if they overlap), else 0.
     """
     hashes = run_hashes(text.lower().split(), RUN)
     starts, ends = word_places(text)
@@ -263,78 +288,62 @@ def windows_near(text: bytes, near: list[int], gone: list[dict]) -> tuple[np.nda
     at = at[np.argsort(hashes[at], kind="stable")]
     found = hashes[at]
     close = np.flatnonzero((found[1:] == found[:-1]) & (np.diff(at) < RUN))
-    return at, starts[at], ends[at + RUN - 1], found.view(np.int64), np.isin(found, found[close])
+    loops = np.isin(found, found[close])
+    heads = np.flatnonzero(np.diff(found, prepend=~found[:1]) != 0)
+    copies = np.zeros(len(at), np.int64)
+    copies[heads] = np.where(loops[heads], 1, np.diff(heads, append=len(at)))
+    return at, starts[at], ends[at + RUN - 1], found.view(np.int64), loops, copies
 
 
 def repeated_runs(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """Every occurrence of equal runs of at least ``RUN`` words outside the spans ``removed``, as ``repeated_passages`` has them."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [anchors(text.lower().split()) for text in byte_column(batch, "text")]
             if found:
-                rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
+                ends = pa.array(np.cumsum([0, *(len(at) for at, _ in found)]), pa.int32())
                 at, hashes = map(np.concatenate, zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows)), pa.array(at), pa.array(hashes.view(np.int64))], names=["doc_id", "at", "hash"]
-                )
-
-    texts = docs.select("doc_id", "text")
-    marks = written(texts.mapInArrow(find_anchors, f"doc_id {kind}, at long, hash long"), "run_anchors")
-    twice = marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    near = marks.join(twice, "hash").groupBy(F.col("doc_id").alias("near_id")).agg(F.collect_set("at").alias("near"))
-    gone = removed.groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    near = near.join(gone, F.col("near_id").eqNullSafe(F.col("gone_id")), "left")
+                lists = [pa.ListArray.from_arrays(ends, pa.array(a)) for a in (at.astype(np.int32), hashes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc"), *lists], names=["doc", "at", "hash"])
+
+    marks = written(docs.mapInArrow(find_anchors, _schema(docs, "at array<int>, hash array<long>")).where("size(at) > 0"), "run_anchors")
+    gone = removed.groupBy(F.col("doc").alias("of")).agg(F.collect_list(F.struct("start", "end", "before", "n_words")).alias("gone"))
+    marks = marks.join(gone, same_document(F.col("doc"), F.col("of")), "left").select("doc", "gone", F.explode(F.arrays_zip("at", "hash")).alias("mark"))
+    touches = F.exists("gone", lambda span: (span["before"] < F.col("mark.at") + ANCHOR) & (F.col("mark.at") < span["before"] + span["n_words"]))
+    marks = marks.where(~F.coalesce(touches, F.lit(False))).select("doc", "mark.*")
+    twice = written(marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated_anchors")
+    near = marks.join(twice, "hash").groupBy(F.col("doc").alias("near_doc")).agg(F.collect_set("at").alias("near"))
+    near = near.join(gone, same_document(F.col("near_doc"), F.col("of")), "left").drop("of")
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = zip(byte_column(batch, "text"), batch.column("near").to_pylist(), batch.column("gone").to_pylist())
             for i, (text, near, gone) in enumerate(places):
                 columns = windows_near(text, near, gone or [])
-                ids = batch.column("doc_id").take(pa.array(np.full(len(columns[0]), i)))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "at", "start", "end", "hash", "loops"])
-
-    around = texts.join(near, F.col("doc_id").eqNullSafe(F.col("near_id"))).select("doc_id", "text", "near", "gone")
-    windows = around.mapInArrow(find_windows, f"doc_id {kind}, at long, start long, end long, hash long, loops boolean")
-    windows = written(windows.dropDuplicates(["doc_id", "at", "hash"]), "run_windows")
-    in_document = windows.groupBy("hash", "doc_id").agg(
-        F.min(F.struct("at", "start")).alias("place"), F.when(F.max("loops"), 1).otherwise(F.count("*")).alias("copies")
-    )
-    firsts = in_document.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.sum("copies").alias("copies")
-    ).where("copies > 1")
-    elsewhere = ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    hits = windows.join(firsts, "hash").withColumn("removed", elsewhere | (~F.col("loops") & (F.col("at") != F.col("first.place.at"))))
-    hits = hits.withColumn("shift", F.when(F.col("removed") & ~F.col("loops"), F.col("first.place.at") - F.col("at")).otherwise(0))
-    of_run = ["doc_id", "removed", "first_doc_id", "shift"]
-    hits = hits.withColumn("first_doc_id", F.col("first.doc_id"))
+                of = batch.column("doc").take(pa.array(np.full(len(columns[0]), i)))
+                yield pa.RecordBatch.from_arrays([of, *map(pa.array, columns)], names=["doc", "at", "start", "end", "hash", "loops", "copies"])
+
+    around = docs.join(near, same_document(F.col("doc"), F.col("near_doc"))).select("doc", "text", "near", "gone")
+    windows = around.mapInArrow(find_windows, _schema(docs, "at long, start long, end long, hash long, loops boolean, copies long"))
+    windows = written(windows, "run_windows")
+    firsts = windows.groupBy("hash").agg(F.min(F.struct("doc", "at", "start")).alias("first"), F.sum("copies").alias("all_copies")).where("all_copies > 1")
+    elsewhere = ~same_document(F.col("doc"), F.col("first.doc"))
+    hits = windows.join(firsts, "hash").withColumn("removed", elsewhere | (~F.col("loops") & (F.col("at") != F.col("first.at"))))
+    hits = hits.withColumn("shift", F.when(F.col("removed") & ~F.col("loops"), F.col("first.at") - F.col("at")).otherwise(0))
+    of_run = ["doc", "removed", "first_doc", "shift"]
+    hits = hits.withColumn("first_doc", F.col("first.doc"))
     hits = hits.withColumn("run", F.col("at") - F.dense_rank().over(Window.partitionBy(*of_run).orderBy("at")))
     return hits.groupBy(*of_run, "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (F.max("at") - F.min("at") + RUN).alias("n_words"),
-        F.unhex(F.lpad(F.hex(F.bit_xor("hash")), 16, "0")).alias("key"), F.max("copies").alias("copies"),
-        F.min_by(F.when(F.col("removed"), F.col("first.place.start")).otherwise(F.col("start")), "at").alias("first_start"),
-    ).select("doc_id", "start", "end", "n_words", "key", "copies", "first_doc_id", "first_start", "removed")
-
-
-def is_passage(text: bytes, key: bytes) -> bool:
-    """Whether this is the text of the paragraph or run with this key."""
-    words = text.lower().split()
-    if len(key) == 8:
-        return int(np.bitwise_xor.reduce(run_hashes(words, RUN))) == int.from_bytes(key)
-    return paragraph_key(words) == key
-
+        F.max("all_copies").alias("copies"), F.min_by(F.when(F.col("removed"), F.col("first.start")).otherwise(F.col("start")), "at").alias("first_start"),
+    ).select("doc", "start", "end", "n_words", "copies", "first_doc", "first_start", "removed")
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY, recall: float = RECALL, cell: int = CELL) -> DataFrame:
-    """Every occurrence of every passage that occurs more than once.
 
-    Columns: ``doc_id, start, end`` (bytes), ``n_words``, ``key``, ``copies`` of the
-    passage, the document and place of the first (``first_doc_id, first_start``),
-    and ``removed``, false for the first alone. A paragraph that stays may hold a run
-    that is removed, which has a row of its own.
-    """
+def find_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY, recall: float = RECALL, cell: int = CELL) -> DataFrame:
+    """As ``repeated_passages``, by ``doc`` and ``first_doc`` in place of ids; ``docs`` has ``doc`` and ``text``."""
     found = written(find_paragraphs(docs, bands_for(similarity, recall), min_words), "paragraphs")
-    place = F.struct("doc_id", "start", "end")
+    place = F.struct("doc", "start", "end")
     distinct = found.groupBy("key").agg(F.min(place).alias("at"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
     distinct = written(distinct.withColumn("number", F.monotonically_increasing_id()), "distinct_paragraphs")
     links = link_paragraphs(docs, distinct, similarity, cell)
@@ -344,11 +353,25 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     )
     passages = grouped.groupBy("root").agg(F.min("at").alias("first"), F.sum("copies").alias("copies")).where("copies > 1")
     of_key = grouped.select("key", "root").join(passages, "root").select("key", "first", "copies")
+    is_first = same_document(F.col("doc"), F.col("first.doc")) & (F.col("start") == F.col("first.start"))
     similar = written(found.drop("bands").join(of_key, "key").select(
-        "doc_id", "start", "end", "n_words", "key", "copies", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"),
-        (~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") == F.col("first.start")))).alias("removed"),
+        "doc", "start", "end", "before", "n_words", "copies", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"),
+        (~is_first).alias("removed"),
     ), "similar_paragraphs")
-    return similar.unionByName(repeated_runs(docs, similar.where("removed")))
+    return similar.drop("before").unionByName(repeated_runs(docs, similar.where("removed")))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY, recall: float = RECALL, cell: int = CELL) -> DataFrame:
+    """Every occurrence of every passage that occurs more than once.
+
+    Columns: ``doc_id, start, end`` (bytes), ``n_words``, ``copies`` of the
+    passage, the document and place of the first (``first_doc_id, first_start``),
+    and ``removed``, false for the first alone. A paragraph that stays may hold a run
+    that is removed, which has a row of its own.
+    """
+    found = find_passages(documents_by_content(docs), min_words, similarity, recall, cell)
+    ids = {"doc": F.col("doc.id").alias("doc_id"), "first_doc": F.col("first_doc.id").alias("first_doc_id")}
+    return found.select(*[ids.get(c, F.col(c)) for c in found.columns])
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -356,28 +379,30 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, simila
 
     A document of which no word is left is dropped. ``n_chars`` follows the text where present.
     """
-    gone = repeated_passages(docs, min_words, similarity).where("removed").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("start", "end", "key")).alias("_spans")
+    texts = documents_by_content(docs)
+    gone = find_passages(texts, min_words, similarity).where("removed").groupBy(F.col("doc").alias("of")).agg(
+        F.collect_list(F.struct("start", "end")).alias("spans")
     )
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    whole = docs.select(F.struct(*docs.columns).alias("document"), F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version")).alias("doc"))
+    joined = whole.join(gone, same_document(F.col("doc"), F.col("of")), "left").select("document", "spans")
 
     def cut(text: bytes, spans: list[dict]) -> bytes | None:
         kept, at = [], 0
-        for start, end, key in sorted((s["start"], s["end"], s["key"]) for s in spans):
-            if is_passage(text[start:end], key):
-                kept.append(text[at:start])
-                at = max(at, end + 1)
+        for start, end in sorted((s["start"], s["end"]) for s in spans):
+            kept.append(text[at:start])
+            at = max(at, end + 1)
         text = b"".join([*kept, text[at:]])
         return text if text.split() else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = batch.column("_spans").to_pylist()
-            yield with_new_texts(batch.drop_columns(["_spans"]), lambda i, text: cut(text, spans[i]) if spans[i] else text)
+            spans = batch.column("spans").to_pylist()
+            document = pa.RecordBatch.from_struct_array(batch.column("document"))
+            yield with_new_texts(document, lambda i, text: cut(text, spans[i]) if spans[i] else text)
 
     return joined.mapInArrow(run, docs.schema)
 
 
 def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paragraphs of at least twenty words and runs of at least fifty that occur more than once in the documents."""
-    return repeated_passages(read_documents(spark, base_dir)).drop("key")
+    return repeated_passages(read_documents(spark, base_dir))

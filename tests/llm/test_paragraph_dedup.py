@@ -84,3 +84,15 @@ def test_runs_repeated_within_a_document_and_single_words(spark):
     texts = [f"{own[0]} {passage} {own[1]} {passage} {own[2]}", "x " * 500, "y " * 300 + own[0][:60], "y " * 400 + own[1][:60]]
     got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, texts)).collect()}
     assert got == {0: f"{own[0]} {passage} {own[1]} {own[2]}", 1: texts[1], 2: texts[2], 3: own[1][:60]}
+
+
+def test_missing_and_repeated_ids_and_clashing_columns(spark):
+    rng = random.Random(20)
+    passage, own = prose(rng, 60), [prose(rng, 80) for _ in range(7)]
+    rows = [(None, f"{passage} {own[0]}"), (None, f"{passage} {own[1]}"), (None, f"{passage}\n{own[2]}"), (4, f"{own[3]} {passage}"), (4, f"{own[4]} {passage}"), (5, own[5]), (5, own[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({c: F.lit(c) for c in ("_id", "_spans", "doc", "spans", "document", "of")})
+    out = remove_repeated_passages(docs)
+    assert out.columns == docs.columns
+    texts = [r["text"] for r in out.collect()]
+    assert len(texts) == 7 and sum(passage in t for t in texts) == 1
+    assert sorted(t.replace(passage, "").strip() for t in texts) == sorted([*own[:5], own[5], own[5]])
