@@ -73,7 +73,7 @@ def without_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docume
     doc = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
     rows = docs.select(F.struct(*docs.columns).alias("document"), doc.alias("doc"), "text")
     lines = written(line_hashes(rows.select("doc", "text"), min_chars), "line_hashes")
-    surplus = lines.join(common_lines(lines, min_documents), "hash").where(~_same_document(F.col("doc"), F.col("last")))
+    surplus = lines.join(written(common_lines(lines, min_documents), "common_lines"), "hash").where(~_same_document(F.col("doc"), F.col("last")))
     surplus = surplus.groupBy(F.col("doc").alias("of")).agg(F.collect_set("hash").alias("drop"))
     joined = rows.select("document", "doc").join(surplus, _same_document(F.col("doc"), F.col("of")), "left").select("document", "drop")
 
