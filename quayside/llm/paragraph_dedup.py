@@ -187,11 +187,12 @@ def link_paragraphs(docs: DataFrame, distinct: DataFrame, similarity: float = SI
     banded = distinct.select("number", F.posexplode("bands").alias("band", "value")).select(
         "number", (F.shiftleft(F.col("band").cast("long"), 32) + F.col("value")).alias("band")
     )
-    members = [F.bit_xor(F.xxhash64("number", F.lit(seed))).alias(f"members{seed}") for seed in (0, 1)]
-    shared = banded.groupBy("band").agg(F.count("*").alias("size"), *members).where("size > 1")
-    # Similar paragraphs share several bands; bands of the same paragraphs are compared once.
-    shared = shared.groupBy("size", "members0", "members1").agg(F.min("band").alias("band")).select("band", "size")
+    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = written(banded.join(shared, "band"), "shared_bands")
+    # Similar paragraphs share several bands; bands of the same paragraphs are compared once.
+    contents = [F.bit_xor(F.xxhash64("number", F.lit(seed))).alias(f"contents{seed}") for seed in (0, 1)]
+    once = members.groupBy("band", "size").agg(*contents).groupBy("size", "contents0", "contents1").agg(F.min("band").alias("band"))
+    members = members.join(once.select("band"), "band")
     wanted = distinct.join(members.select("number").distinct(), "number", "left_semi").groupBy(F.col("at.doc").alias("of")).agg(
         F.collect_list(F.struct("number", "key", "at.start", "at.end")).alias("wanted")
     )
