@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quayside import MANIFEST_COLUMNS
-from quayside.functions.csvtext import field_at, positional_names
+from quayside.functions.csvtext import field_at, given_names, most_fields, positional_names, with_csv_fields
 
 DEFAULT_CHUNK_LINES = 1_000_000
 # A null value that never occurs in text, so "" is read as an empty string.
@@ -35,7 +35,6 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
 }
-POSITIONAL = [f"_c{i}" for i in range(len(MANIFEST_COLUMNS))]
 
 
 def stage_text_files(
@@ -141,63 +140,42 @@ def read_staged_manifests(
     )
 
 
-def positional_manifest_schema(partition_columns: Sequence[tuple[str, str]] = ()) -> StructType:
-    """Twelve positional string columns, plus any partition columns of the landing layout."""
-    fields = [StructField(c, StringType()) for c in POSITIONAL]
-    for name, type_name in partition_columns:
-        fields.append(StructField(name, StringType() if type_name == "string" else _type(type_name)))
-    return StructType(fields)
-
-
-def _type(type_name: str):
-    from pyspark.sql.types import IntegerType, LongType
-
-    return {"bigint": LongType(), "int": IntegerType()}[type_name]
-
-
-def values_by_own_header(raw: DataFrame) -> DataFrame:
-    """Put each value of positionally read CSV rows under the name its file's header gives.
-
-    ``raw`` must come straight from a multi-line CSV scan (header not skipped):
-    such files are never split, so each file is read whole by one task in line
-    order and its first row is its header. Headers are found per file with one
-    small aggregate and joined back.
-    Output: every non-positional column of ``raw``, ``header`` (the header
-    fields), then the twelve manifest columns.
-    """
-    other = [c for c in raw.columns if c not in POSITIONAL and c != "_path"]
-    path = F.col("_path") if "_path" in raw.columns else F.col("_metadata.file_path")
-    raw = raw.select(*POSITIONAL, *other, path.alias("_path"), F.monotonically_increasing_id().alias("_seq"))
-    fields = F.array(*[F.col(c) for c in POSITIONAL])
-    heads = raw.groupBy("_path").agg(
-        F.min_by(fields, F.col("_seq")).alias("header"), F.min("_seq").alias("_head_seq")
-    )
-    heads = heads.select(
-        "_path",
-        "header",
-        "_head_seq",
-        F.array(*[F.array_position("header", c).cast("int") for c in MANIFEST_COLUMNS]).alias("positions"),
-    )
-    data = raw.join(heads, "_path").where(F.col("_seq") != F.col("_head_seq"))
-    return data.select(
-        *other,
-        "header",
-        *[field_at(fields, F.col("positions")[i]).alias(n) for i, n in enumerate(MANIFEST_COLUMNS)],
-    )
-
-
-def read_manifest_csv(
+def read_headed_csv(
     spark: SparkSession,
     paths: Sequence[str],
     *,
+    sep: str = ",",
     base_path: str | None = None,
-    partition_columns: Sequence[tuple[str, str]] = (("file_id", "bigint"), ("chunk", "int")),
+    partition_columns: str = "",
 ) -> DataFrame:
-    """Read manifest CSV files whose headers are only known from the files themselves."""
-    reader = _reader(spark, positional_manifest_schema(partition_columns), header=False)
+    """Records of CSV files as ``names`` (their file's header) and ``fields``, after any partition columns.
+
+    Nothing is known beforehand about the headers: every file's first line gives the
+    names and number of its columns. ``partition_columns`` is a DDL list of those that
+    the folders below ``base_path`` hold.
+    """
+    text = spark.read.text(list(paths)).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    heads = text.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("line"))
+    width = heads.agg(most_fields("line", sep)).first()[0] or 1
+    names = with_csv_fields(heads, "line", width, sep=sep).select("file_path", given_names("fields").alias("names"))
+    columns, folders = positional_names(width), StructType.fromDDL(partition_columns) if partition_columns else StructType()
+    reader = _reader(spark, StructType([StructField(c, StringType()) for c in columns] + folders.fields), header=True).option("sep", sep)
     if base_path:
         reader = reader.option("basePath", base_path)
-    return values_by_own_header(reader.csv(list(paths)))
+    raw = reader.csv(list(paths)).select(*folders.names, F.array(*columns).alias("fields"), "_metadata.file_path")
+    return raw.join(names, "file_path").select(*folders.names, "names", "fields")
+
+
+def read_manifest_csv(
+    spark: SparkSession, paths: Sequence[str], *, base_path: str | None = None, partition_columns: str = "file_id bigint, chunk int", sep: str = ","
+) -> DataFrame:
+    """Manifest CSV files by their own headers: partition columns, ``header``, then the twelve manifest columns.
+
+    A column that a header lacks is null, and further columns do no harm.
+    """
+    records = read_headed_csv(spark, paths, sep=sep, base_path=base_path, partition_columns=partition_columns)
+    values = [field_at(F.col("fields"), F.array_position("names", c).cast("int")).alias(c) for c in MANIFEST_COLUMNS]
+    return records.select(*[c for c in records.columns if c not in ("names", "fields")], F.col("names").alias("header"), *values)
 
 
 def header_names_all_columns(header: F.Column) -> F.Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import MANIFEST_COLUMNS, STANDARD_HEADER
-from quayside.functions.csvtext import field_at, with_csv_fields
+from quayside.functions.csvtext import field_at, given_names, most_fields, with_csv_fields
 from quayside.operators.partitioning import deal_for_parsing
 
 
@@ -23,9 +23,8 @@ def _standard_positions() -> F.Column:
 
 def header_width(lines: DataFrame) -> int:
     """Most fields that any file's header can have, and twelve at least (one small aggregate)."""
-    commas = F.length("line") - F.length(F.replace("line", F.lit(","), F.lit("")))
     heads = lines.where((F.col("line_no") == 1) & (F.col("line") != STANDARD_HEADER))
-    return max(len(MANIFEST_COLUMNS), heads.agg(F.max(commas + 1)).first()[0] or 0)
+    return max(len(MANIFEST_COLUMNS), heads.agg(most_fields("line")).first()[0] or 0)
 
 
 def _positions(names: F.Column) -> F.Column:
@@ -39,10 +38,7 @@ def header_lines(lines: DataFrame, *, nonstandard_only: bool = True, width: int
     if nonstandard_only:
         heads = heads.where(F.col("line") != STANDARD_HEADER)
     parsed = with_csv_fields(heads.select("file_id", "line"), "line", width or header_width(lines), keep=["file_id", "line"])
-    # An empty name keeps its place; only what lies behind the last name is cut.
-    last = F.coalesce(F.array_max(F.transform("fields", lambda x, i: F.when(x.isNotNull(), i + 1))), F.lit(0))
-    names = F.transform(F.slice("fields", F.lit(1), last), lambda x: F.coalesce(x, F.lit("")))
-    return parsed.select("file_id", "line", names.alias("names"))
+    return parsed.select("file_id", "line", given_names("fields").alias("names"))
 
 
 def nonstandard_headers(lines: DataFrame, width: int | None = None) -> DataFrame:

@@ -16,21 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.cleaning import CLEAN_COLUMNS, clean_passengers
-from quayside.sources.landing import CSV_READ_OPTIONS, positional_manifest_schema, values_by_own_header
+from quayside.sources.landing import read_manifest_csv
 
-LANDING_PARTITIONS = (("file_id", "bigint"), ("chunk", "int"))
+LANDING_PARTITIONS = "file_id bigint, chunk int"
 BATCH_COLUMN = "batch_id"
 
 
 def landed_file_stream(spark: SparkSession, landing: str, *, max_files_per_trigger: int = 1000) -> DataFrame:
-    """The landing folder as a stream of positional CSV rows (headers included)."""
+    """The paths of files as they land; what they hold is read batch by batch, under their own headers."""
     return (
-        spark.readStream.schema(positional_manifest_schema(LANDING_PARTITIONS))
-        .options(**CSV_READ_OPTIONS)
-        .option("header", "false")
+        spark.readStream.format("binaryFile")
+        .schema(f"path string, modificationTime timestamp, length long, content binary, {LANDING_PARTITIONS}")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .csv(landing)
-        .withColumn("_path", F.col("_metadata.file_path"))
+        .load(landing)
+        .select("path")
     )
 
 
@@ -43,16 +42,19 @@ def start_landing_stream(
     available_now: bool = True,
     max_files_per_trigger: int = 1000,
     name: str | None = None,
+    sep: str = ",",
 ) -> StreamingQuery:
     """Start a stream that parses each micro-batch of landed files and calls ``write_batch``.
 
-    ``write_batch(records, batch_id)`` gets file_id plus the twelve raw columns.
+    ``write_batch(records, batch_id)`` gets file_id plus the twelve raw columns. Files may
+    have further columns, or use another separator than a comma.
     With ``available_now`` the stream processes what has landed and stops.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = values_by_own_header(batch).drop("header", "chunk")
-        write_batch(records, batch_id)
+        paths = [r["path"] for r in batch.toLocalIterator()]  # no more than max_files_per_trigger
+        records = read_manifest_csv(batch.sparkSession, paths, base_path=landing, partition_columns=LANDING_PARTITIONS, sep=sep)
+        write_batch(records.drop("header", "chunk"), batch_id)
 
     writer = landed_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(
         handle

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from quayside import STANDARD_HEADER
-from quayside.sources.landing import stage_text_files
+from quayside.sources.landing import read_manifest_csv, stage_text_files
 from quayside.streaming.hourly_counts import current_hourly_counts, start_hourly_counts
 from quayside.streaming.landing_stream import (
     clean_ingest_writer,
@@ -87,3 +87,21 @@ def test_replayed_raw_batch_keeps_its_files(spark):
     before = sorted(spark.read.parquet(ws.path("bronze")).inputFiles())
     writer(batch, 0)
     assert sorted(spark.read.parquet(ws.path("bronze")).inputFiles()) == before
+
+
+def test_wider_files_with_another_separator_stream_like_in_batch(spark):
+    ws = Workspace(spark, "wide_stream")
+    landing, table = ws.path("landing"), ws.path("table")
+    # Made-up manifest files: one with a further column in front, one without Fare, one in the usual order.
+    wide = _lines(spark, 1, "Deck;" + STANDARD_HEADER.replace(",", ";"), ['B;1;1;1;"A; ""Mrs."" B";female;30;0;0;T1;10,5;;S', 'C;2;0;3;C, D;male;40;0;0;T2;7;"";Q'])
+    short = _lines(spark, 2, "PassengerId;Name;Age;Embarked", ["3;E;5;C"])
+    plain = _lines(spark, 3, STANDARD_HEADER.replace(",", ";"), ["4;0;2;G;male;61;0;0;T4;NaN;C5;S"])
+    stage_text_files(wide.union(short).union(plain), landing, header=True)
+    start_landing_stream(spark, landing, ws.path("ckpt"), raw_records_writer(table), max_files_per_trigger=2, sep=";").awaitTermination()
+    columns = ["file_id", "PassengerId", "Name", "Fare", "Cabin", "Embarked"]
+    got = sorted(map(tuple, spark.read.parquet(table).select(columns).collect()), key=lambda r: r[1])
+    assert got == [
+        (1, "1", 'A; "Mrs." B', "10,5", None, "S"), (1, "2", "C, D", "7", "", "Q"), (2, "3", "E", None, None, "C"), (3, "4", "G", "NaN", "C5", "S")
+    ]
+    batch = read_manifest_csv(spark, [landing], base_path=landing, sep=";").select(columns)
+    assert sorted(map(tuple, batch.collect()), key=lambda r: r[1]) == got
