@@ -43,9 +43,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.llm.texts import byte_column, read_documents, with_new_texts, written
+from quayside.llm.texts import Scratch, byte_column, read_documents, with_new_texts, written
 from quayside.operators.components import component_roots
-from quayside.plans.workspace import Workspace
 
 MIN_WORDS = 20
 SHINGLE = 5
@@ -179,7 +178,7 @@ def linked_in_cell(sets: list[np.ndarray], similarity: float) -> list[tuple[int,
     return links
 
 
-def link_paragraphs(docs: DataFrame, distinct: DataFrame, similarity: float = SIMILARITY, cell: int = CELL) -> DataFrame:
+def link_paragraphs(docs: DataFrame, distinct: DataFrame, scratch: Scratch, similarity: float = SIMILARITY, cell: int = CELL) -> DataFrame:
     """Links ``(a, b)`` between the numbers of distinct paragraphs, enough to connect all similar ones.
 
     ``distinct`` has each paragraph's ``number``, ``key``, ``bands`` and one occurrence ``at``.
@@ -188,7 +187,7 @@ def link_paragraphs(docs: DataFrame, distinct: DataFrame, similarity: float = SI
         "number", (F.shiftleft(F.col("band").cast("long"), 32) + F.col("value")).alias("band")
     )
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = written(banded.join(shared, "band"), "shared_bands")
+    members = scratch.written(banded.join(shared, "band"), "shared_bands")
     # Similar paragraphs share several bands; bands of the same paragraphs are compared once.
     contents = [F.bit_xor(F.xxhash64("number", F.lit(seed))).alias(f"contents{seed}") for seed in (0, 1)]
     once = members.groupBy("band", "size").agg(*contents).groupBy("size", "contents0", "contents1").agg(F.min("band").alias("band"))
@@ -209,7 +208,7 @@ def link_paragraphs(docs: DataFrame, distinct: DataFrame, similarity: float = SI
             yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(sets, pa.binary())], names=["number", "shingles"])
 
     texts = docs.join(wanted, same_document(F.col("doc"), F.col("of"))).select("text", "wanted")
-    sets = written(texts.mapInArrow(shingles, "number long, shingles binary"), "paragraph_shingles").dropDuplicates(["number"])
+    sets = scratch.written(texts.mapInArrow(shingles, "number long, shingles binary"), "paragraph_shingles").dropDuplicates(["number"])
 
     blocks = F.ceil(F.col("size") / cell).cast("int")
     own = F.pmod(F.xxhash64("number"), blocks).cast("int")
@@ -311,12 +310,13 @@ def repeated_runs(docs: DataFrame, removed: DataFrame) -> DataFrame:
                 lists = [pa.ListArray.from_arrays(ends, pa.array(a)) for a in (at.astype(np.int32), hashes.view(np.int64))]
                 yield pa.RecordBatch.from_arrays([batch.column("doc"), *lists], names=["doc", "at", "hash"])
 
-    marks = written(docs.mapInArrow(find_anchors, _schema(docs, "at array<int>, hash array<long>")).where("size(at) > 0"), "run_anchors")
+    scratch = Scratch(docs.sparkSession, "anchors")
+    marks = scratch.written(docs.mapInArrow(find_anchors, _schema(docs, "at array<int>, hash array<long>")).where("size(at) > 0"), "run_anchors")
     gone = removed.groupBy(F.col("doc").alias("of")).agg(F.collect_list(F.struct("start", "end", "before", "n_words")).alias("gone"))
     marks = marks.join(gone, same_document(F.col("doc"), F.col("of")), "left").select("doc", "gone", F.explode(F.arrays_zip("at", "hash")).alias("mark"))
     touches = F.exists("gone", lambda span: (span["before"] < F.col("mark.at") + ANCHOR) & (F.col("mark.at") < span["before"] + span["n_words"]))
     marks = marks.where(~F.coalesce(touches, F.lit(False))).select("doc", "mark.*")
-    twice = written(marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated_anchors")
+    twice = scratch.written(marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated_anchors")
     near = marks.join(twice, "hash").groupBy(F.col("doc").alias("near_doc")).agg(F.collect_set("at").alias("near"))
     near = near.join(gone, same_document(F.col("near_doc"), F.col("of")), "left").drop("of")
 
@@ -331,6 +331,7 @@ def repeated_runs(docs: DataFrame, removed: DataFrame) -> DataFrame:
     around = docs.join(near, same_document(F.col("doc"), F.col("near_doc"))).select("doc", "text", "near", "gone")
     windows = around.mapInArrow(find_windows, _schema(docs, "at long, start long, end long, hash long, loops boolean, copies long"))
     windows = written(windows, "run_windows")
+    scratch.remove()
     firsts = windows.groupBy("hash").agg(F.min(F.struct("doc", "at", "start")).alias("first"), F.sum("copies").alias("all_copies")).where("all_copies > 1")
     elsewhere = ~same_document(F.col("doc"), F.col("first.doc"))
     hits = windows.join(firsts, "hash").withColumn("removed", elsewhere | (~F.col("loops") & (F.col("at") != F.col("first.at"))))
@@ -346,12 +347,13 @@ def repeated_runs(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 def find_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY, recall: float = RECALL, cell: int = CELL) -> DataFrame:
     """As ``repeated_passages``, by ``doc`` and ``first_doc`` in place of ids; ``docs`` has ``doc`` and ``text``."""
-    found = written(find_paragraphs(docs, bands_for(similarity, recall), min_words), "paragraphs")
+    scratch = Scratch(docs.sparkSession, "paragraphs")
+    found = scratch.written(find_paragraphs(docs, bands_for(similarity, recall), min_words), "paragraphs")
     place = F.struct("doc", "start", "end")
     distinct = found.groupBy("key").agg(F.min(place).alias("at"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
-    distinct = written(distinct.withColumn("number", F.monotonically_increasing_id()), "distinct_paragraphs")
-    links = link_paragraphs(docs, distinct, similarity, cell)
-    roots = component_roots(links, "a", "b", Workspace(docs.sparkSession, "passages").path("groups"))
+    distinct = scratch.written(distinct.withColumn("number", F.monotonically_increasing_id()), "distinct_paragraphs")
+    links = link_paragraphs(docs, distinct, scratch, similarity, cell)
+    roots = component_roots(links, "a", "b", f"{scratch.folder}/groups")
     grouped = distinct.join(roots.withColumnRenamed("node", "number"), "number", "left").select(
         "key", "at", "copies", F.coalesce("root", "number").alias("root")
     )
@@ -362,6 +364,7 @@ def find_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float
         "doc", "start", "end", "before", "n_words", "copies", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"),
         (~is_first).alias("removed"),
     ), "similar_paragraphs")
+    scratch.remove()
     return similar.drop("before").unionByName(repeated_runs(docs, similar.where("removed")))
 
 

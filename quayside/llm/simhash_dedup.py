@@ -157,14 +157,14 @@ def _grouped(prints: DataFrame, id_col: str, max_bits: int) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """One row of every group, with all its columns: the first by ``doc_id``, rows without one last.
 
-    Rows are told apart by a number of their own, so it does not matter whether ids
-    are missing or repeat.
+    Rows with a missing or repeated id are told apart by a hash of their text, and of rows
+    that are equal in both any one stays.
     """
-    numbered = written(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("number")), "numbered_documents")
-    place = F.struct(F.col("document.doc_id").isNull().alias("no_id"), F.col("document.doc_id").alias("doc_id"), "number")
-    prints = written(fingerprints(numbered.select(place.alias("place"), "document.text"), "place", "text", shingle), "simhash")
-    gone = _grouped(prints, "place", max_bits).where("place.number <> component_id.number").select("place.number")
-    return numbered.join(gone, "number", "left_anti").select("document.*")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("version"))
+    prints = written(fingerprints(docs.select(place.alias("place"), "text"), "place", "text", shingle), "simhash")
+    gone = _grouped(prints, "place", max_bits).where("place <> component_id").select("place")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), place.alias("place"))
+    return rows.join(gone, "place", "left_anti").dropDuplicates(["place"]).select("document.*")
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,12 +66,31 @@ def rewrite_texts(docs: DataFrame, function: Callable[[bytes], bytes | None]) ->
     return docs.mapInArrow(run, docs.schema)
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """The rows written once to the shared folder and read back, so that nothing computes them again."""
-    path = Workspace(df.sparkSession, label).path("rows")
+def written_to(df: DataFrame, path: str) -> DataFrame:
+    """The rows written once and read back, so that nothing computes them again."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows written to a new folder of their own in the shared folder, and read back."""
+    return written_to(df, Workspace(df.sparkSession, label).path("rows"))
+
+
+class Scratch:
+    """Tables of one search, which are removed once its result is written."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.folder = spark, Workspace(spark, label).path("scratch")
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        return written_to(df, f"{self.folder}/{name}")
+
+    def remove(self) -> None:
+        """Delete the folder, which this object named and filled itself."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
