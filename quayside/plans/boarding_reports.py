@@ -1,5 +1,7 @@
 """Jobs over files of any header: boarding desks beside manifests, and misdelimited rosters."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,22 +14,31 @@ from quayside.sources.manifests import manifest_records
 from quayside.sources.tables import read_table
 
 
-def load_headed_lines(lines: DataFrame, table: str) -> None:
-    """Replace ``table`` with the records of the files, one text column for each name in any header."""
-    records = headed_records(lines)
+def load_headed_lines(lines: DataFrame, table: str, sep: str = ",") -> None:
+    """Replace ``table`` with the records of the files, one text column for each name in any header.
+
+    Table columns differ by more than case: a name that ``file_id`` or an earlier name has
+    taken gets ``_2`` behind it, or the next free number.
+    """
+    records = headed_records(lines, sep=sep)
     heads = lines.where("line_no = 1").withColumn("line_no", F.lit(2)).unionByName(lines.where("line_no = 1"))
-    places = headed_records(heads).select(F.posexplode("names").alias("place", "name")).where("name <> ''")
+    places = headed_records(heads, sep=sep).select(F.posexplode("names").alias("place", "name")).where("name <> ''")
     names = [r["name"] for r in places.groupBy("name").agg(F.avg("place").alias("place")).orderBy("place", "name").collect()]
-    replace_table(records.select("file_id", *[value_of(n).alias(n) for n in names]), table)
+    columns = {"file_id": F.col("file_id")}
+    for name in names:
+        numbered = (name if n == 1 else f"{name}_{n}" for n in count(1))
+        taken = {c.lower() for c in columns}
+        columns[next(c for c in numbered if c.lower() not in taken)] = value_of(name)
+    replace_table(records.select(*[value.alias(c) for c, value in columns.items()]), table)
 
 
-def csv_files_to_named_table(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+def csv_files_to_named_table(spark: SparkSession, base_dir: str, table: str | None = None, sep: str = ",") -> DataFrame:
     """Load the boarding desks' files by their own column names and return the table, read by name."""
     if table is None:
         work = Workspace(spark, "named_table")
         work.ensure_namespace()
         table = work.table("boarding_records")
-    load_headed_lines(read_table(spark, base_dir, "boarding_lines").drop("voyage_id"), table)
+    load_headed_lines(read_table(spark, base_dir, "boarding_lines").drop("voyage_id"), table, sep)
     return spark.table(table)
 
 

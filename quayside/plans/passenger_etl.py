@@ -66,7 +66,7 @@ def run_passenger_etl(
     ws.ensure_namespace()
     landing = ws.path("landing", "manifests")
     if stage:
-        stage_manifest_files(lines, landing)
+        stage_manifest_files(lines.join(files, "file_id", "left_semi"), landing)
     records = read_listed_manifests(spark, landing, lines, files)
     name = ws.table(table)
     replace_table(clean_passengers(records), name, partition_by=["Pclass"])
@@ -117,8 +117,10 @@ def passenger_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame
 def stage_and_scan_manifests(
     spark: SparkSession, lines: DataFrame, ws: Workspace, files: DataFrame | None = None
 ) -> DataFrame:
-    """Stage every landed file, then scan the listed ones (all when None) as CSV: file_id and twelve strings."""
+    """Stage the listed files (all when None), then scan them as CSV: file_id and twelve strings."""
     landing = ws.path("landing", "manifests")
+    if files is not None:
+        lines = lines.join(files, "file_id", "left_semi")
     stage_manifest_files(lines, landing)
     return read_listed_manifests(spark, landing, lines, files)
 

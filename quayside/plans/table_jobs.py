@@ -1,8 +1,8 @@
 """Warehouse jobs over managed, external and partitioned tables.
 
 * the strict typed load: every landed file is read under a fixed typed schema;
-  a file with any value that does not parse, or any record with the wrong
-  number of fields, is rejected whole; accepted rows are inserted by position
+  a file with any value that does not parse, any record with the wrong number of
+  fields, or a header that doesn't name the twelve columns, is rejected whole; accepted rows are inserted by position
   into a freshly recreated managed table;
 * staging clean rows as CSV and reading them back;
 * replacing, appending to, dropping and previewing tables, and listing a
@@ -38,8 +38,8 @@ from quayside.plans.warehouse import (
     table_inventory,
 )
 from quayside.plans.workspace import Workspace
-from quayside.sources.landing import CSV_READ_OPTIONS, read_csv, read_staged_manifests, stage_csv, stage_manifest_files
-from quayside.sources.manifests import LISTED_RECORDS_SQL, duckdb_csv_fields, nonstandard_headers
+from quayside.sources.landing import CSV_READ_OPTIONS, header_names_all_columns, read_csv, read_staged_manifests, stage_csv, stage_manifest_files
+from quayside.sources.manifests import LISTED_RECORDS_SQL, duckdb_csv_fields, header_lines, nonstandard_headers
 from quayside.sources.roster import people_rows
 from quayside.sources.tables import read_table
 
@@ -73,6 +73,12 @@ def typed_check(records: DataFrame) -> DataFrame:
     return records.select("file_id", *[strict_value(c).alias(c) for c in MANIFEST_COLUMNS], fails.alias("fails"))
 
 
+def misheaded_files(lines: DataFrame) -> DataFrame:
+    """``file_id`` of files whose first line is missing or doesn't name exactly the twelve columns, in any order."""
+    headless = lines.groupBy("file_id").agg(F.max(F.col("line_no") == 1).alias("headed")).where("not headed").select("file_id")
+    return header_lines(lines).where(~header_names_all_columns(F.col("names"))).select("file_id").union(headless).distinct()
+
+
 def missing_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """Inventory files with no staged folder (the listing is read, not the file contents)."""
     present = spark.read.format("binaryFile").option("basePath", folder).load(folder).select(
@@ -120,7 +126,8 @@ def run_typed_load(
     typed_check(records).write.parquet(ws.path("typed_load", "checked"))
     checked = spark.read.parquet(ws.path("typed_load", "checked"))
     rejected_ids = checked.groupBy("file_id").agg(F.max("fails").alias("fails")).where("fails").select("file_id")
-    rejected_ids.join(files.select("file_id", "file_name"), "file_id", "left").write.parquet(ws.path("typed_load", "rejected_files"))
+    misheaded = misheaded_files(lines.join(files, "file_id", "left_semi"))
+    rejected_ids.union(misheaded).distinct().join(files.select("file_id", "file_name"), "file_id", "left").write.parquet(ws.path("typed_load", "rejected_files"))
     rejected_files = spark.read.parquet(ws.path("typed_load", "rejected_files"))
     accepted = checked.join(rejected_files, "file_id", "left_anti").select(*MANIFEST_COLUMNS)
     name = ws.table(table)
@@ -222,6 +229,7 @@ def _typed_sql() -> str:
     fields = duckdb_csv_fields("line")
     recs = (
         "SELECT d.file_id, len(d.fields) AS width, "
+        + f"list_sort(h.names) IS DISTINCT FROM list_sort({MANIFEST_COLUMNS}) AS misheaded, "
         + ", ".join(f"d.fields[list_position(h.names, '{c}')] AS {c}" for c in MANIFEST_COLUMNS)
         + f" FROM (SELECT file_id, {fields} AS fields FROM manifest_lines WHERE line_no > 1) d"
         + f" LEFT JOIN (SELECT file_id, {fields} AS names FROM manifest_lines WHERE line_no = 1) h"
@@ -240,7 +248,7 @@ def _typed_sql() -> str:
     )
     checked = (
         "SELECT file_id, " + ", ".join(f"{typed(c)} AS {c}" for c in MANIFEST_COLUMNS)
-        + f", (width <> 12 OR {fails}) AS fails FROM ({recs})"
+        + f", (width <> 12 OR misheaded OR {fails}) AS fails FROM ({recs})"
     )
     return (
         "SELECT " + ", ".join(MANIFEST_COLUMNS) + f" FROM ({checked}) c WHERE c.file_id NOT IN "

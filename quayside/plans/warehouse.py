@@ -44,8 +44,9 @@ def create_table(
     options: dict[str, str] | None = None,
     location: str | None = None,
     if_not_exists: bool = True,
+    partition_by: Sequence[str] = (),
 ) -> None:
-    """CREATE TABLE [IF NOT EXISTS] with a column list, format, options and comment.
+    """CREATE TABLE [IF NOT EXISTS] with a column list, format, options, partitions and comment.
 
     With ``if_not_exists`` a second create leaves the table and its rows alone.
     """
@@ -55,7 +56,8 @@ def create_table(
     cmt = f" COMMENT '{comment}'" if comment else ""
     loc = f" LOCATION '{location}'" if location else ""
     ine = "IF NOT EXISTS " if if_not_exists else ""
-    spark.sql(f"CREATE TABLE {ine}{name} ({columns_ddl}) USING {using}{opts}{cmt}{loc}")
+    parts = f" PARTITIONED BY ({', '.join(map(quote_ident, partition_by))})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {ine}{name} ({columns_ddl}) USING {using}{opts}{parts}{cmt}{loc}")
 
 
 def table_comment(spark: SparkSession, name: str) -> str | None:

@@ -69,3 +69,13 @@ def test_whole_jobs_run(spark, odd, sf001):
     for base in (odd, sf001):
         for job in (br.csv_files_to_named_table, br.passenger_identity_conflicts, br.boarding_exceptions, br.manifest_completeness_at_departure):
             assert job(spark, base).count() > 0
+
+
+def test_separator_and_names_that_differ_by_case(spark):
+    ws = Workspace(spark, "separated")
+    ws.ensure_namespace()
+    lines = _lines(spark, {1: ["Name;name;file_id", '"a;b";2,5;x'], 2: ["name;NAME_2;Name", "c;d;e"]}).drop("voyage_id")
+    br.load_headed_lines(lines, ws.table("t"), sep=";")
+    got = [r.asDict() for r in spark.table(ws.table("t")).orderBy("file_id").collect()]
+    assert [sorted(map(str, r.values())) for r in got] == [sorted(["1", "a;b", "2,5", "x", "None"]), sorted(["2", "c", "d", "e", "None"])]
+    assert len({c.lower() for c in got[0]}) == 5 and {"file_id", "file_id_2"} <= set(got[0])

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from quayside import STANDARD_HEADER
 from quayside.sources.landing import read_manifest_csv, stage_text_files
+from quayside.streaming.berth_alerts import berth_alerts, start_berth_alerts
 from quayside.streaming.hourly_counts import current_hourly_counts, start_hourly_counts
 from quayside.streaming.landing_stream import (
     clean_ingest_writer,
@@ -105,3 +106,24 @@ def test_wider_files_with_another_separator_stream_like_in_batch(spark):
     ]
     batch = read_manifest_csv(spark, [landing], base_path=landing, sep=";").select(columns)
     assert sorted(map(tuple, batch.collect()), key=lambda r: r[1]) == got
+
+
+def _passengers(spark, file_id, ids):
+    return _lines(spark, file_id, "PassengerId,Name", [f"{i},A" for i in ids])
+
+
+def test_berth_alerts_do_not_depend_on_the_batches(spark):
+    # Made-up files in landing order; file 3 lands at the same time as file 2.
+    contents = {1: ["1", " 2 ", "2", ""], 2: ["1", "3"], 3: ["4", "5", "6", "7", "8"], 4: ["9", "10", "11"], 5: ["1", "2"], 6: ["12"]}
+    voyage = {1: 1, 2: 1, 3: 1, 4: 1, 5: 2, 6: 2}
+    files = spark.createDataFrame([(f, v, f"2024-01-0{min(f, 2) if f < 4 else f} 10:00:00") for f, v in voyage.items()], "file_id bigint, voyage_id bigint, at string")
+    files = files.select("file_id", "voyage_id", F.to_timestamp("at").alias("landed_at"))
+    voyages = spark.createDataFrame([(1, 8), (2, 2), (3, 1)], "voyage_id bigint, berths int")
+    for waves in ([[1, 2, 3, 4, 5, 6]], [[1], [2], [3, 4], [5, 6]], [[1, 2], [], [3], [4, 5], [6]]):
+        ws = Workspace(spark, "alerts")
+        for wave in waves:
+            for file_id in wave:
+                stage_text_files(_passengers(spark, file_id, contents[file_id]), ws.path("landing"), header=True, mode="append")
+            start_berth_alerts(spark, ws.path("landing"), files, voyages, ws.path("work")).awaitTermination()
+        got = sorted((r["voyage_id"], r["file_id"], r["passengers"], r["berths"]) for r in berth_alerts(spark, ws.path("work")).collect())
+        assert got == [(1, 3, 8, 8), (2, 5, 2, 2)]
