@@ -37,6 +37,22 @@ def test_round_trip_with_records_inside_payloads(spark, scratch):
     assert all(f.startswith(MAGIC) and f.endswith(b"\r\n\r\n") for f in files if f)
 
 
+def test_every_record_is_read_once_from_an_archive_in_many_pieces(spark, scratch):
+    inner = MAGIC.decode() + "WARC-Type: response\r\nPage-ID: 99\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    odd = MAGIC.decode() + "WARC-Type: revisit\r\nPayload-Length: x\r\nContent-Length: " + "9" * 40 + "\r\n\r\n"
+    pages = [(i, "u", f"page {i} " + (inner * (i % 40) if i % 3 == 0 else odd if i % 7 == 0 else "x" * (i * 13 % 900))) for i in range(400)]
+    pages.append((400, "u", inner * 300))  # longer than several pieces
+    write_archives(spark.createDataFrame(pages, SCHEMA).coalesce(1), f"{scratch}/plain", "2024-01-01T00:00:00Z", compression="none")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (7_001, 20_000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+            assert spark.read.text(f"{scratch}/plain").rdd.getNumPartitions() > 10
+            assert sorted((tuple(r) for r in read_archives(spark, f"{scratch}/plain").collect()), key=str) == _expected(pages)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_empty_table(spark, scratch):
     write_archives(spark.createDataFrame([], SCHEMA), f"{scratch}/none", "2024-01-01T00:00:00Z")
     assert read_archives(spark, f"{scratch}/none").count() == 0
