@@ -10,7 +10,10 @@ template votes for the diagonal p - t, which is where the template would start.
   and the span is verified: it must hold most of the notice's pairs, each
   counted once, in little more room than the notice takes.
 
-Templates are a fixed list, small enough for every task. Everything is native
+Licences of one family share most of their words, so where spans overlap, the notice
+that fits best gives the label: of equal shares the one with more pairs.
+
+Templates are a list of bounded length, small enough for every task. Everything is native
 SQL. Words are lower-cased runs of letters, digits and non-ASCII characters.
 Null and empty texts have no words. Texts are told apart by id and content, so
 repeated ids get results of their own and repeated rows equal ones.
@@ -24,14 +27,29 @@ from quayside.llm.texts import read_documents, written
 
 #: (label, phrase), found word for word.
 PHRASES = (("gpl", "gnu general public license"), ("apache", "apache license"), ("cc-by", "cc by"), ("mit", "mit license"))
-#: (label, opening words of a well-known licence notice), found with edits.
+#: (label, opening words of a well-known licence or of the notice that names it), found with edits.
 NOTICES = (
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
     ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("artistic", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("cc-by", "this work is licensed under a creative commons attribution international license"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial international license"),
+    ("cc-by-nc-nd", "this work is licensed under a creative commons attribution noncommercial noderivatives international license"),
+    ("cc-by-nc-sa", "this work is licensed under a creative commons attribution noncommercial sharealike international license"),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives international license"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike international license"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages"),
 )
 #: Diagonals at most this far apart belong to one span.
 NEAR_DIAGONALS = 3
@@ -85,6 +103,13 @@ def find_templates(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFra
     coverage = F.col("n_held") / F.col("n_pairs")
     close = F.col("to") + 2 - F.col("diagonal") <= MAX_STRETCH * F.col("n_template")
     verified = merged.withColumn("coverage", coverage).where((coverage >= MIN_COVERAGE) & close)
+    # Spans that overlap, directly or through others, are one place of the text.
+    by_place = W.partitionBy(*key).orderBy("diagonal", "to", "template")
+    so_far = F.max("to").over(by_place.rowsBetween(W.unboundedPreceding, -1))
+    verified = verified.withColumn("new_place", F.coalesce(F.col("diagonal") > so_far, F.lit(True)).cast("int"))
+    verified = verified.withColumn("text_place", F.sum("new_place").over(by_place))
+    closest = W.partitionBy(*key, "text_place").orderBy(F.desc("coverage"), F.desc("n_pairs"), "label", "diagonal")
+    verified = verified.withColumn("fit", F.row_number().over(closest)).where("fit = 1")
     out = [*key, "label", "exact", F.col("diagonal").cast("long").alias("first_word")]
     return whole.select(*out, F.lit(1.0).alias("coverage")).unionAll(verified.select(*out, "coverage"))
 

@@ -93,7 +93,8 @@ def judge_urls(pages: DataFrame, rules=FIXED_RULES, min_support: float = MIN_SUP
     parts = written(parts.withColumn("fixed", fixed_rule("host", "path", rules)).select("*", "fixed.*").drop("fixed"), "url_parts")
     decided = parts.where("rule is not null")
     mined = written(mine_rules(decided.select("tokens", "verdict"), min_support, min_confidence), "url_rules")
-    matched = match_rules(parts.where("rule is null").select("tokens").distinct(), mined)
+    # Written, so that its size is known: while it is small, pages with a common token set stay where they are.
+    matched = written(match_rules(parts.where("rule is null").select("tokens").distinct(), mined), "url_matches")
     return parts.join(matched, "tokens", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", F.when(F.col("rule").isNull(), F.col("mined")), F.lit("allow")).alias("verdict")
     )

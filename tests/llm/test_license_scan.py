@@ -30,3 +30,22 @@ def test_phrases_equal_brute_force_and_edited_notices_are_found(spark):
     assert by_id[3]["labels"] == "bsd" and by_id[3]["score"] < 1 and by_id[4]["labels"] == ""
     assert scan_licenses(docs.limit(0)).count() == 0
     assert "Python" not in scan_licenses(docs)._jdf.queryExecution().toString()
+
+
+def test_the_closest_notice_of_a_family_gives_the_label(spark):
+    rng = random.Random(13)
+    texts = {
+        "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that",
+        "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "boost": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    }
+    both = f"{texts['isc']} {prose(rng, 5)} {texts['lgpl']}"
+    bodies = [f"{prose(rng, 30)} {t} {prose(rng, 30)}" for t in texts.values()]
+    rows = {r["doc_id"]: r["labels"] for r in scan_licenses(documents(spark, [*bodies, both, *dict(NOTICES).values()])).collect()}
+    assert [rows[i] for i in range(len(texts) + 1)] == [*texts, "isc,lgpl"]
+    for i, label in enumerate(dict(NOTICES), len(texts) + 1):
+        assert label in rows[i].split(","), label

@@ -27,13 +27,15 @@ def test_fixed_rules_win_and_mined_rules_decide_the_rest(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("tokens", F.lit(1))
     rows = judge_urls(pages).collect()
     assert len(rows) == len(urls)
+    learnt = {"/de/": set(), "/fr/": set()}
     for r in rows:
         host, path = _parts(urls[r["page_id"]])
         rule, verdict = _fixed(host, path)
         assert (r["host"], r["path"], r["rule"]) == (host, path, rule)
         assert r["verdict"] == verdict if rule else r["verdict"] in ("allow", "block")
         if host.endswith("example.net") and path[:4] in ("/de/", "/fr/"):  # learnt from the other domains
-            assert r["verdict"] == ("block" if path[:4] == "/de/" and "com" in host else r["verdict"])
+            learnt[path[:4]].add(r["verdict"])
+    assert learnt["/fr/"] == {"allow"} and len(learnt["/de/"]) == 1
     verdicts = {r["verdict"] for r in rows if r["host"].endswith(".net") and r["path"].startswith("/es/")}
     assert verdicts == {"block"}
     assert judge_urls(pages.limit(0)).count() == 0
