@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.operators.cleaning import clean_passengers
 from quayside.plans.passenger_etl import manifest_inputs
 from quayside.plans.voyage_reports import utc_date
-from quayside.plans.warehouse import replace_table
+from quayside.plans.warehouse import overwrite_partitions, replace_table
 from quayside.plans.workspace import Workspace
 from quayside.sources.manifests import manifest_records
 from quayside.sources.tables import read_table
@@ -40,17 +40,6 @@ def touched_days(files: DataFrame, replaced: DataFrame) -> DataFrame:
     return resent.unionAll(files.join(replaced, "file_id", "left_semi").select("day")).distinct()
 
 
-def overwrite_partitions(rows: DataFrame, table: str) -> None:
-    """Replace the partitions of ``table`` that ``rows``, which may read it, have rows for."""
-    conf, setting = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
-    before = conf.get(setting)
-    conf.set(setting, "dynamic")
-    try:
-        rows.write.insertInto(table, overwrite=True)
-    finally:
-        conf.set(setting, before)
-
-
 def apply_resent_files(lines: DataFrame, files: DataFrame, replaced: DataFrame, table: str) -> None:
     """Bring the rows of re-sent files into ``table`` and take those of replaced files out."""
     spark = lines.sparkSession

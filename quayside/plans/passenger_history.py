@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside import MANIFEST_COLUMNS
 from quayside.plans.passenger_etl import manifest_inputs
-from quayside.plans.voyage_reports import merge_versions
+from quayside.plans.voyage_reports import landing_batches, merge_into_versions
 from quayside.plans.warehouse import replace_table, table_exists
 from quayside.plans.workspace import Workspace
 from quayside.sources.manifests import manifest_records
@@ -52,14 +52,13 @@ def merge_history(batch: DataFrame, landed: DataFrame, files: DataFrame, version
     files, and of files that these replace, get their history anew.
     """
     spark = batch.sparkSession
-    known = table_exists(spark, versions)
-    replace_table(merge_versions(spark.table(versions) if known else None, batch), versions)
+    merge_into_versions(batch, landed, files, versions)
     replaced = landed.select(F.col("replaces_file_id").alias("file_id")).where("file_id is not null")
     rows = spark.table(versions)
     new_files = landed.select("file_id").unionAll(replaced).distinct()
     voyages = rows.join(new_files, "file_id", "left_semi").select("voyage_id").distinct()
     merged = history_of(rows.join(voyages, "voyage_id", "left_semi"), files)
-    if known:
+    if table_exists(spark, history):
         merged = merged.unionByName(spark.table(history).join(voyages, "voyage_id", "left_anti"))
     replace_table(merged, history)
 
@@ -70,8 +69,6 @@ def passenger_history(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = Workspace(spark, "passenger_history")
     ws.ensure_namespace()
     versions, history = ws.table("passenger_versions"), ws.table("passenger_history")
-    middle = F.lit(files.agg(F.percentile_approx("landed_at", 0.5)).first()[0])
-    early = F.coalesce(F.col("landed_at") <= middle, F.lit(False))
-    for landed, so_far in ((files.where(early), files.where(early)), (files.where(~early), files)):
+    for landed, so_far in landing_batches(files):
         merge_history(manifest_records(lines, landed), landed, so_far, versions, history)
     return spark.table(history)

@@ -12,7 +12,7 @@ from quayside.functions.labels import surname
 from quayside.operators.components import component_roots
 from quayside.operators.dedup import latest_per_key
 from quayside.plans.manifest_checks import records_per_file
-from quayside.plans.warehouse import replace_table
+from quayside.plans.warehouse import overwrite_partitions, replace_table, table_exists
 from quayside.plans.workspace import Workspace
 from quayside.sources.manifests import MANIFEST_RECORDS_SQL, manifest_records
 from quayside.sources.tables import read_table
@@ -219,7 +219,13 @@ def daily_landing_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 UPSERT_COLUMNS = ["voyage_id", "PassengerId"] + MANIFEST_COLUMNS[1:] + ["file_id", "landed_at"]
 
 
-MERGE_BATCHES = 2
+#: A passenger has one version in each file.
+VERSION_KEY = ["voyage_id", "PassengerId", "file_id"]
+
+
+def _version_rows(batch: DataFrame) -> DataFrame:
+    rows = batch.withColumn("PassengerId", _passenger_id()).where(F.col("PassengerId").isNotNull())
+    return rows.select("voyage_id", "PassengerId", *MANIFEST_COLUMNS[1:], "file_id", "line_no")
 
 
 def merge_versions(known: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -229,11 +235,38 @@ def merge_versions(known: DataFrame | None, batch: DataFrame) -> DataFrame:
     passengers whose record in an older file then counts again. Merging is
     therefore independent of order, and merging a batch again changes nothing.
     """
-    rows = batch.withColumn("PassengerId", _passenger_id()).where(F.col("PassengerId").isNotNull())
-    rows = rows.select("voyage_id", "PassengerId", *MANIFEST_COLUMNS[1:], "file_id", "line_no")
+    rows = _version_rows(batch)
     if known is not None:
         rows = rows.unionByName(known)
-    return latest_per_key(rows, ["voyage_id", "PassengerId", "file_id"], ["line_no"])
+    return latest_per_key(rows, VERSION_KEY, ["line_no"])
+
+
+def landing_batches(files: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """The inventory in two batches by landing time: each one's files, and all files so far."""
+    middle = F.lit(files.agg(F.percentile_approx("landed_at", 0.5)).first()[0])
+    early = F.coalesce(F.col("landed_at") <= middle, F.lit(False))
+    return [(files.where(early), files.where(early)), (files.where(~early), files)]
+
+
+def merge_into_versions(batch: DataFrame, landed: DataFrame, files: DataFrame, table: str) -> None:
+    """Merge the records of the files ``landed`` into a table of versions, which is made if missing.
+
+    The table is partitioned by the day a file landed (``files`` lists all so far), and
+    only the days of ``landed`` are read and rewritten. Merging a batch again changes nothing.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.min(utc_date("landed_at")), F.lit("1970-01-01").cast("date"))  # that of files without a time
+    days = files.join(landed, "file_id", "left_semi").groupBy("file_id").agg(day.alias("landed_on"))
+    rows = _version_rows(batch).join(days, "file_id")
+    known = table_exists(spark, table)
+    if known:
+        rows = rows.unionByName(spark.table(table).join(days.select("landed_on").distinct(), "landed_on", "left_semi"))
+    merged = latest_per_key(rows, VERSION_KEY, ["line_no"])
+    if known:
+        overwrite_partitions(merged.select(spark.table(table).columns).hint("rebalance", "landed_on"), table)
+        spark.catalog.refreshTable(table)
+    else:
+        replace_table(merged, table, partition_by=["landed_on"])
 
 
 def current_passengers(versions: DataFrame, files: DataFrame) -> DataFrame:
@@ -246,14 +279,14 @@ def current_passengers(versions: DataFrame, files: DataFrame) -> DataFrame:
 
 def manifest_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the landed files batch by batch into a lasting table and return the current passengers."""
-    lines = read_table(spark, base_dir, "manifest_lines")
+    lines, files = read_table(spark, base_dir, "manifest_lines"), read_table(spark, base_dir, "manifest_files")
     ws = Workspace(spark, "manifest_current")
     ws.ensure_namespace()
     name = ws.table("passenger_versions")
-    for n in range(MERGE_BATCHES):
-        batch = manifest_records(lines.where(F.pmod("file_id", F.lit(MERGE_BATCHES)) == n))
-        replace_table(merge_versions(spark.table(name) if n else None, batch), name)
-    return current_passengers(spark.table(name), read_table(spark, base_dir, "manifest_files"))
+    for landed, so_far in landing_batches(files):
+        batch = manifest_records(lines.join(landed, "file_id", "left_semi"))
+        merge_into_versions(batch, landed, so_far, name)
+    return current_passengers(spark.table(name), files)
 
 
 # --- the same results stated in DuckDB SQL, used by the tests ----------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quayside import MANIFEST_COLUMNS
 from quayside.plans import passenger_history as ph
 from quayside.plans.passenger_etl import manifest_inputs
-from quayside.plans.voyage_reports import current_passengers, merge_versions
+from quayside.plans.voyage_reports import current_passengers, merge_into_versions, merge_versions
 from quayside.plans.workspace import Workspace
 from quayside.sources.manifests import manifest_records
 from tests.row_bags import bag_difference
@@ -45,3 +45,21 @@ def test_history_holds_the_current_table_of_any_moment(spark, sf001):
         want = current_passengers(versions, files.where(F.col("landed_at") <= F.lit(moment)))
         extra, missing = bag_difference([tuple(r) for r in then.select(COLUMNS).collect()], [tuple(r) for r in want.select(COLUMNS).collect()])
         assert not extra and not missing
+
+
+def test_a_batch_rewrites_only_the_days_its_files_landed_on(spark):
+    days = {1: datetime(2024, 1, 1), 2: datetime(2024, 1, 2), 3: datetime(2024, 1, 2), 4: None}
+    files = spark.createDataFrame(list(days.items()), "file_id bigint, landed_at timestamp")
+    rows = spark.createDataFrame([(f, None if f == 3 else 1, n, "7", f"{f}.{n}") for f in days for n in (2, 3)],
+                                 "file_id bigint, voyage_id bigint, line_no int, PassengerId string, Name string")
+    rows = rows.withColumns({c: F.lit(None).cast("string") for c in MANIFEST_COLUMNS if c not in ("PassengerId", "Name")})
+    ws = Workspace(spark, "versions")
+    ws.ensure_namespace()
+    written = {}
+    for batch in ([1, 2], [3], [3], [4], [4]):
+        new = F.col("file_id").isin(batch)
+        merge_into_versions(rows.where(new), files.where(new), files, ws.table("v"))
+        table = spark.table(ws.table("v"))
+        now = {r[0]: r[1] for r in table.select("file_id", "_metadata.file_path").collect()}
+        assert now[1] == written.setdefault(1, now[1])
+    assert sorted((r["file_id"], r["Name"]) for r in table.collect()) == [(f, f"{f}.3") for f in days]
