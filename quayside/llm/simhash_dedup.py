@@ -7,10 +7,10 @@ links reach.
 
 **Candidates.** The fingerprint is cut into ``max_bits + 2`` segments in a
 ring. Fingerprints within the limit agree on two whole segments at least, so
-pairs are looked up by two segments at once. Of these, only pairs are compared
-in full for which some chain of consecutive segments, whatever its length l up
-to the whole ring, never differs in more than ``l * max_bits / segments`` bits:
-every pair within the limit has such a chain.
+pairs are looked up by two segments at once. Most pairs found so differ widely
+in the rest. Only those are compared in full that have a chain of consecutive
+segments, one short of the whole ring, whose first l segments never differ in more
+than ``l * max_bits / segments`` bits: every pair within the limit has such a chain.
 
 **Skew.** Equal fingerprints count once, however many documents share them. A
 pair of segments shared by over ``BUCKET_LIMIT`` fingerprints is split by the
@@ -93,12 +93,12 @@ def _keys(value: Column, bits: int, count: int) -> Column:
 
 
 def has_chain(difference: Column, max_bits: int, count: int) -> Column:
-    """Whether some chain of segments stays within the budget at each of its lengths."""
+    """Whether some chain, one segment short of the ring, stays within the budget at each of its lengths."""
     differ = [F.bit_count(segment) for segment, _ in _segments(difference, BITS, count)]
     chains = F.lit(False)
     for start in range(count):
         total, within = F.lit(0), F.lit(True)
-        for length in range(1, count + 1):
+        for length in range(1, count):
             total = total + differ[(start + length - 1) % count]
             within = within & (total <= length * max_bits // count)
         chains = chains | within

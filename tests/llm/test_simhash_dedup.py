@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from quayside.llm.simhash_dedup import drop_near_duplicates, linked_fingerprints, near_duplicate_groups
+from quayside.llm.simhash_dedup import drop_near_duplicates, has_chain, linked_fingerprints, near_duplicate_groups
 from tests.llm.rows import ODD_TEXTS, documents, plain_words, prose
 
 
@@ -69,3 +69,16 @@ def test_one_row_stays_where_ids_repeat_or_are_missing(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in drop_near_duplicates(docs).collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (None, b), (2, c)], key=str)
+
+
+def test_chains_rule_out_pairs_before_the_full_comparison_and_lose_none(spark):
+    rng = np.random.default_rng(7)
+    widths = [np.uint64(1) << np.uint64(16 * i) for i in range(4)]
+    # Differences with two equal segments of four, as the lookup finds them, and all kinds within the limit.
+    apart = [int(sum(int(w) * int(v) for w, v in zip(widths, segments))) for segments in rng.integers(1, 2**16, (300, 4)) * rng.permuted([[0, 0, 1, 1]] * 300, axis=1)]
+    close = [(1 << int(a)) ^ (1 << int(b)) for a, b in rng.integers(0, 64, (300, 2))]
+    signed = [(d - 2**64 if d >= 2**63 else d,) for d in apart + close]
+    rows = spark.createDataFrame(signed, "difference long").select("difference", has_chain(F.col("difference"), 2, 4).alias("chain")).collect()
+    assert all(r["chain"] for r in rows if (r["difference"] % 2**64).bit_count() <= 2)
+    left = sum(r["chain"] for r in rows[:300])
+    assert left < 250  # the others need no full comparison
