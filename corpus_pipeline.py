@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm.compression_quality import keep_good_documents
+from quayside.llm.compression_quality import keep_good_documents, learn_limits, read_labels
 from quayside.llm.decontamination import remove_items
 from quayside.llm.packing import pack_documents
 from quayside.llm.paragraph_dedup import remove_repeated_passages
@@ -18,7 +18,7 @@ from quayside.llm.texts import read_documents, written
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or compress unlike text."""
-    return keep_good_documents(docs)
+    return keep_good_documents(docs, limits=learn_limits(docs, read_labels(spark, sf_dir)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
