@@ -51,6 +51,8 @@ NOTICES = (
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages"),
 )
+#: Longest template; its word pairs are the bits of a 64-bit number.
+MAX_WORDS = 64
 #: Diagonals at most this far apart belong to one span.
 NEAR_DIAGONALS = 3
 #: Lowest share of a notice's word pairs that a span must hold.
@@ -65,21 +67,30 @@ def words_of(text: str) -> Column:
     return F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
 
 
-def template_pairs(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """One row per word pair of every template. Notices leave out pairs of two short words, which stand everywhere."""
-    rows = []
-    for exact, templates in ((True, phrases), (False, notices)):
-        for label, text in templates:
-            words = text.split()
-            pairs = [(i, a, b) for i, (a, b) in enumerate(zip(words, words[1:])) if exact or len(a) > 3 or len(b) > 3]
-            rows += [(label, text, exact, len(words), len(pairs), *pair) for pair in pairs]
-    names = ("label", "template", "exact", "n_template", "n_pairs", "at", "first", "second")
-    structs = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs))).withColumn("pair", F.xxhash64("first", "second"))
+def _rows(spark: SparkSession, names: tuple[str, ...], rows: list[tuple]) -> DataFrame:
+    return spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows])))
+
+
+def template_tables(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> tuple[DataFrame, DataFrame]:
+    """All templates, and one row per word pair of each. Notices leave out pairs of two short words, which stand everywhere."""
+    templates, pairs = [], []
+    for exact, listed in ((True, phrases), (False, notices)):
+        for label, text in listed:
+            words, number = text.split(), len(templates)
+            if len(words) > MAX_WORDS:
+                raise ValueError(f"a template has at most {MAX_WORDS} words: {text}")
+            held = [(number, i, a, b) for i, (a, b) in enumerate(zip(words, words[1:])) if exact or len(a) > 3 or len(b) > 3]
+            templates.append((number, label, exact, len(words), len(held)))
+            pairs += held
+    return (
+        _rows(spark, ("template", "label", "exact", "n_template", "n_pairs"), templates),
+        _rows(spark, ("template", "at", "first", "second"), pairs).withColumn("pair", F.xxhash64("first", "second")),
+    )
 
 
 def find_templates(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """``(doc_id, text_hash, label, exact, first_word, coverage)`` for every span that passes."""
+    """``(doc_id, text_hash, label, first_word, exact, coverage)`` for every span that passes."""
+    templates, pairs = template_tables(docs.sparkSession, phrases, notices)
     key = ["doc_id", "text_hash"]
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of("text").alias("words"))
     rolling = words.select(*key, "words", F.posexplode("words").alias("place", "word")).select(
@@ -87,18 +98,20 @@ def find_templates(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFra
     )
     rolling = rolling.withColumn("pair", F.xxhash64("word", "next_word"))
     same = (F.col("first") == F.col("word")) & (F.col("second") == F.col("next_word"))
-    votes = rolling.join(F.broadcast(template_pairs(docs.sparkSession, phrases, notices)), "pair").where(same)
-    template = [*key, "label", "template", "exact", "n_template", "n_pairs"]
-    diagonals = votes.groupBy(*template, (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.collect_set("at").alias("held"), F.min("place").alias("from"), F.max("place").alias("to")
+    votes = rolling.join(F.broadcast(pairs), "pair").where(same)
+    # The template's pairs that a diagonal holds are the bits of one number.
+    diagonals = votes.groupBy(*key, "template", (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.bit_or(F.expr("shiftleft(1L, at)")).alias("held"), F.min("place").alias("from"), F.max("place").alias("to")
     )
     diagonals = written(diagonals, "license_diagonals")  # few rows, and the texts are searched once for both kinds
-    whole = diagonals.where(F.col("exact") & (F.size("held") == F.col("n_pairs")))
+    diagonals = diagonals.join(F.broadcast(templates), "template")
+    whole = diagonals.where(F.col("exact") & (F.bit_count("held") == F.col("n_pairs")))
+    template = [*key, "template", "label", "n_template", "n_pairs"]
     in_text = W.partitionBy(*template).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_text) > NEAR_DIAGONALS, F.lit(True))
     merged = diagonals.where("not exact").withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(in_text))
     merged = merged.groupBy(*template, "span").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("n_held"), F.min("from").alias("diagonal"), F.max("to").alias("to")
+        F.bit_count(F.bit_or("held")).alias("n_held"), F.min("from").alias("diagonal"), F.max("to").alias("to")
     )
     coverage = F.col("n_held") / F.col("n_pairs")
     close = F.col("to") + 2 - F.col("diagonal") <= MAX_STRETCH * F.col("n_template")
@@ -110,8 +123,10 @@ def find_templates(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFra
     verified = verified.withColumn("text_place", F.sum("new_place").over(by_place))
     closest = W.partitionBy(*key, "text_place").orderBy(F.desc("coverage"), F.desc("n_pairs"), "label", "diagonal")
     verified = verified.withColumn("fit", F.row_number().over(closest)).where("fit = 1")
-    out = [*key, "label", "exact", F.col("diagonal").cast("long").alias("first_word")]
-    return whole.select(*out, F.lit(1.0).alias("coverage")).unionAll(verified.select(*out, "coverage"))
+    out = [*key, "label", F.col("diagonal").cast("long").alias("first_word")]
+    return whole.select(*out, F.lit(True).alias("exact"), F.lit(1.0).alias("coverage")).unionAll(
+        verified.select(*out, F.lit(False).alias("exact"), "coverage")
+    )
 
 
 def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
@@ -128,7 +143,9 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
         F.max("coverage").alias("score"),
     )
     found = written(found, "license_spans").withColumnsRenamed({k: f"_{k}" for k in key})
-    counts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words_of("text")).cast("long").alias("n_words"))
+    # Counting needs no lower case.
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    counts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), n_words.cast("long").alias("n_words"))
     rows = counts.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), "left")
     return rows.select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
