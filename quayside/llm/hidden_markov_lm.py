@@ -1,13 +1,14 @@
 """Scoring texts with a hidden Markov language model trained on the corpus.
 
 **Model.** Latent states follow each other and emit symbols. The ``SYMBOLS`` most
-frequent words are symbols of their own. All other words fall into
-``CLASSES`` symbols by their ending, and within its class a word has its
-smoothed share of the class's training tokens. So every word of the corpus
-counts, while the model has a fixed size.
+frequent words are symbols of their own, and so is every word that occurs ``OFTEN``
+times, so the model grows with the corpus until it has ``MOST_SYMBOLS``. All other
+words fall into ``CLASSES`` symbols by their ending, and within its class a word has
+its smoothed share of the class's training tokens. So every word of the corpus counts.
 
 **Training** is Baum-Welch over all training texts. Each task runs the scaled
 forward and backward recursions and emits expected counts; Spark adds them up.
+The recursions hold ``BLOCK`` steps at a time, however long a text is.
 
 **Scoring** runs the forward recursion over whole texts, which gives the exact
 likelihood. Counts of the ``LOOKUP_WORDS`` most frequent words are sent to the
@@ -33,11 +34,16 @@ from quayside.llm.texts import byte_column, read_documents, written
 STATES = 8
 ROUNDS = 5
 SYMBOLS = 8_192
+OFTEN = 500
+#: With the classes, what fits in 16 bits.
+MOST_SYMBOLS = 65_000
 CLASSES = 256
 LOOKUP_WORDS = 200_000
 END = b""
 #: Texts that one recursion handles side by side.
 SIDE_BY_SIDE = 512
+#: Forward steps that are held at a time.
+BLOCK = 50_000
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -79,7 +85,7 @@ class Lookup:
         found = frequent["word"].to_pylist()
         self.place = {w: i for i, w in enumerate(found)}
         self.count = frequent["count"].to_numpy().astype(np.float64)
-        self.symbols = min(symbols, len(found))
+        self.symbols = min(max(symbols, int((self.count >= OFTEN).sum())), MOST_SYMBOLS, len(found))
         classes = np.array(frequent["class"].to_pylist(), np.int64) + self.symbols
         self.symbol = np.where(np.arange(len(found)) < self.symbols, np.arange(len(found)), classes)
         self.class_tokens, self.class_words = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -139,42 +145,67 @@ class HiddenMarkovModel:
         move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
         return cls(np.full(states, 1 / states), move, emit / emit.sum(0))
 
-    def forward(self, texts: list[np.ndarray], keep: bool = False):
-        """Each text's log10 likelihood, texts being longest first; with ``keep`` also the scaled steps."""
-        lengths = np.array([len(t) for t in texts])
-        active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")  # texts longer than t
-        symbols = np.zeros((lengths[0], len(texts)), np.int64)
-        for i, text in enumerate(texts):
-            symbols[: len(text), i] = text
-        logs, steps, scales = np.zeros(len(texts)), [], []
-        for t, m in enumerate(active.tolist()):
-            now = (now[:m] @ self.move if t else self.start) * self.emit[symbols[t, :m]]
+    def _run(self, symbols: np.ndarray, active: np.ndarray, first: int, now: np.ndarray | None) -> tuple[list, list]:
+        """The scaled forward steps of one block and their scales; ``now`` is the step before it."""
+        steps, scales = [], []
+        for t in range(first, min(first + BLOCK, len(active))):
+            m = active[t]
+            now = (self.start if now is None else now[:m] @ self.move) * self.emit[symbols[t, :m]]
             scale = now.sum(1)
             now /= scale[:, None]
-            logs[:m] += np.log10(scale)
-            if keep:
-                steps.append(now)
-                scales.append(scale)
-        return (logs, steps, scales, symbols) if keep else logs
+            steps.append(now)
+            scales.append(scale)
+        return steps, scales
+
+    def forward(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Each text's log10 likelihood, texts being longest first."""
+        symbols, active = _columns(texts)
+        logs, now = np.zeros(len(texts)), None
+        for first in range(0, len(active), BLOCK):
+            steps, scales = self._run(symbols, active, first, now)
+            now = steps[-1]
+            for scale in scales:
+                logs[: len(scale)] += np.log10(scale)
+        return logs
 
     def expected(self, texts: list[np.ndarray], start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> None:
-        """Add the texts' expected counts to ``start``, ``move`` and ``emit``."""
-        _, steps, scales, symbols = self.forward(texts, keep=True)
-        back = np.ones((0, len(self.start)))
-        weights = [None] * len(steps)
-        for t in range(len(steps) - 1, -1, -1):
-            m = len(steps[t])
-            if len(back):
-                ahead = back * self.emit[symbols[t + 1, : len(back)]] / scales[t + 1][:, None]
-                move += steps[t][: len(back)].T @ ahead * self.move
-                back = ahead @ self.move.T
-            back = np.concatenate([back, np.ones((m - len(back), len(self.start)))]) if m > len(back) else back
-            weights[t] = steps[t] * back
+        """Add the texts' expected counts to ``start``, ``move`` and ``emit``.
+
+        Of long texts only the step before each block is kept, and the block is run again on the way back.
+        """
+        symbols, active = _columns(texts)
+        before, now, block = [], None, None
+        for first in range(0, len(active), BLOCK):
+            before.append((first, now))
+            block = self._run(symbols, active, first, now)
+            now = block[0][-1]
+        back, following = np.ones((0, len(self.start))), None
+        while before:
+            first, now = before.pop()
+            steps, scales = block or self._run(symbols, active, first, now)
+            block, weights = None, [None] * len(steps)
+            for i in range(len(steps) - 1, -1, -1):
+                m = len(steps[i])
+                if len(back):
+                    ahead = back * self.emit[symbols[first + i + 1, : len(back)]] / following[:, None]
+                    move += steps[i][: len(back)].T @ ahead * self.move
+                    back = ahead @ self.move.T
+                back = np.concatenate([back, np.ones((m - len(back), len(self.start)))]) if m > len(back) else back
+                weights[i], following = steps[i] * back, scales[i]
+            flat = np.concatenate([symbols[first + i, : len(w)] for i, w in enumerate(weights)])
+            weight = np.concatenate(weights)
+            for state in range(len(self.start)):
+                emit[:, state] += np.bincount(flat, weight[:, state], len(emit))
         start += weights[0].sum(0)
-        flat = np.concatenate([symbols[t, : len(w)] for t, w in enumerate(weights)])
-        weight = np.concatenate(weights)
-        for state in range(len(self.start)):
-            emit[:, state] += np.bincount(flat, weight[:, state], len(emit))
+
+
+def _columns(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' symbols side by side, and how many texts reach each place."""
+    lengths = np.array([len(t) for t in texts])
+    symbols = np.zeros((lengths[0], len(texts)), np.uint16)
+    for i, text in enumerate(texts):
+        symbols[: len(text), i] = text
+    return symbols, np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
 
 
 def _side_by_side(texts: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
@@ -208,8 +239,9 @@ def train(encoded: DataFrame, lookup: Lookup, states: int = STATES, rounds: int
 
         sums = learn.mapInArrow(run, "row int, " + ", ".join(f"s{s} double" for s in range(states))).groupBy("row")
         total = np.zeros((size + states + 1, states))
-        for row, *values in sums.agg(*(F.sum(f"s{s}") for s in range(states))).collect():
-            total[row] = values
+        rows = sums.agg(*(F.sum(f"s{s}").alias(f"s{s}") for s in range(states))).toArrow()
+        for s in range(states):
+            total[rows["row"].to_numpy(), s] = rows[f"s{s}"].to_numpy()
         emit = total[:size] + 5.0 * frequencies[:, None]
         move, start = total[size:-1] + 0.1, total[-1] + 0.1
         model = HiddenMarkovModel(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))

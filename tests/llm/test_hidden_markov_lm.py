@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from quayside.llm.hidden_markov_lm import HiddenMarkovModel, document_scores, score_texts
+from quayside.llm import hidden_markov_lm
+from quayside.llm.hidden_markov_lm import HiddenMarkovModel, Lookup, document_scores, score_texts
 from tests.llm.rows import ODD_TEXTS, documents, plain_words, prose
 
 
@@ -42,6 +43,26 @@ def test_recursions_equal_the_sum_over_all_paths():
     assert np.allclose(start, want_start) and np.allclose(move, want_move) and np.allclose(emit, want_emit)
 
 
+def test_blocks_of_long_texts_change_nothing(monkeypatch):
+    rng = np.random.default_rng(2)
+    model = _model(rng)
+    texts = [rng.integers(0, 5, n) for n in (23, 20, 14, 14, 7, 1)]
+    found = []
+    for block in (1_000, 7, 1):
+        monkeypatch.setattr(hidden_markov_lm, "BLOCK", block)
+        counts = np.zeros((1 + 3 + 5, 3))
+        model.expected(texts, counts[0], counts[1:4], counts[4:])
+        found.append((counts, model.forward(texts)))
+    for counts, logs in found[1:]:
+        assert np.allclose(counts, found[0][0]) and np.allclose(logs, found[0][1])
+
+
+def test_frequent_words_get_symbols_of_their_own(spark):
+    rows = [(b"w%d" % i, 0, 500 if i < 30 else 499) for i in range(50)]
+    counts = spark.createDataFrame(rows, "word binary, class int, count long")
+    assert [Lookup(counts, symbols).symbols for symbols in (10, 40, 99)] == [30, 40, 50]
+
+
 def test_held_out_texts_score_above_word_frequencies(spark, scratch):
     rng = random.Random(13)
     topics = [[prose(rng, 1) + end for _ in range(60)] for end in ("ka", "mi", "zo")]  # each text keeps to one
