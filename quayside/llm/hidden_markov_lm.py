@@ -147,11 +147,11 @@ class HiddenMarkovModel:
 
     def _run(self, symbols: np.ndarray, active: np.ndarray, first: int, now: np.ndarray | None) -> tuple[list, list]:
         """The scaled forward steps of one block and their scales; ``now`` is the step before it."""
-        steps, scales = [], []
+        steps, scales, ones = [], [], np.ones(len(self.start))
         for t in range(first, min(first + BLOCK, len(active))):
             m = active[t]
-            now = (self.start if now is None else now[:m] @ self.move) * self.emit[symbols[t, :m]]
-            scale = now.sum(1)
+            now = (self.start if now is None else now[:m] @ self.move) * self.emit.take(symbols[t, :m], 0)
+            scale = now @ ones
             now /= scale[:, None]
             steps.append(now)
             scales.append(scale)
@@ -179,7 +179,7 @@ class HiddenMarkovModel:
             before.append((first, now))
             block = self._run(symbols, active, first, now)
             now = block[0][-1]
-        back, following = np.ones((0, len(self.start))), None
+        back, following, moves = np.ones((0, len(self.start))), None, np.zeros_like(self.move)
         while before:
             first, now = before.pop()
             steps, scales = block or self._run(symbols, active, first, now)
@@ -187,8 +187,8 @@ class HiddenMarkovModel:
             for i in range(len(steps) - 1, -1, -1):
                 m = len(steps[i])
                 if len(back):
-                    ahead = back * self.emit[symbols[first + i + 1, : len(back)]] / following[:, None]
-                    move += steps[i][: len(back)].T @ ahead * self.move
+                    ahead = back * self.emit.take(symbols[first + i + 1, : len(back)], 0) / following[:, None]
+                    moves += steps[i][: len(back)].T @ ahead
                     back = ahead @ self.move.T
                 back = np.concatenate([back, np.ones((m - len(back), len(self.start)))]) if m > len(back) else back
                 weights[i], following = steps[i] * back, scales[i]
@@ -197,12 +197,13 @@ class HiddenMarkovModel:
             for state in range(len(self.start)):
                 emit[:, state] += np.bincount(flat, weight[:, state], len(emit))
         start += weights[0].sum(0)
+        move += moves * self.move
 
 
 def _columns(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' symbols side by side, and how many texts reach each place."""
     lengths = np.array([len(t) for t in texts])
-    symbols = np.zeros((lengths[0], len(texts)), np.uint16)
+    symbols = np.zeros((lengths[0], len(texts)), np.intp)
     for i, text in enumerate(texts):
         symbols[: len(text), i] = text
     return symbols, np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
