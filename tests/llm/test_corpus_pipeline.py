@@ -12,6 +12,7 @@ def test_stages_act_and_keep_clean_documents(spark, scratch):
     texts = [*clean, clean[0], f"{prose(rng, 80)}\n{passage}", f"{prose(rng, 80)}\n{passage}", f"{prose(rng, 90)} {item}", "so short", *ODD_TEXTS]
     documents(spark, texts).write.parquet(f"{scratch}/t/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{scratch}/t/benchmark.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(12)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/t/labels.parquet")
     docs = read_documents(spark, f"{scratch}/t")
     columns = docs.columns
     for n, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
