@@ -1,7 +1,5 @@
 """What sex, class, age and relatives aboard meant for a passenger's odds of survival."""
 
-import math
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -34,23 +32,27 @@ def survival_factors(clean: DataFrame) -> DataFrame:
 def odds_ratios(factors: DataFrame, work_dir: str) -> DataFrame:
     """Odds ratio of each factor with its 95 % bounds, by logistic regression without penalty.
 
-    Passengers alike in everything are fitted as one row with their number. There
-    are no rows where the passengers all survived, all died, or are none.
+    Passengers alike in everything are fitted as one row, weighted by their number as
+    a share of the largest group: the fit starts from near certainty for rows of large
+    weight, and does not find back from there. There are no rows where the passengers
+    all survived, all died, or are none.
     """
     spark = factors.sparkSession
     factors.groupBy("survived", *FACTORS).agg(F.count(F.lit(1)).cast("double").alias("passengers")).write.parquet(work_dir)
     alike = spark.read.parquet(work_dir)
     found = []
     if alike.select("survived").distinct().count() == 2:
+        largest = alike.agg(F.max("passengers")).first()[0]
         model = GeneralizedLinearRegression(
-            family="binomial", link="logit", labelCol="survived", weightCol="passengers", maxIter=100, tol=1e-12
-        ).fit(VectorAssembler(inputCols=FACTORS, outputCol="features").transform(alike))
-        errors = model.summary.coefficientStandardErrors  # that of the intercept is last
-        found = [
-            (name, math.exp(b), math.exp(b - 1.96 * error), math.exp(b + 1.96 * error))
-            for name, b, error in zip(FACTORS, model.coefficients.toArray().tolist(), errors)
-        ]
-    return spark.createDataFrame(found, "factor string, odds_ratio double, low double, high double")
+            family="binomial", link="logit", labelCol="survived", weightCol="weight", maxIter=100, tol=1e-12
+        ).fit(VectorAssembler(inputCols=FACTORS, outputCol="features").transform(alike.withColumn("weight", F.col("passengers") / largest)))
+        # Errors shrink with the root of the weights; that of the intercept is last.
+        errors = [error / largest**0.5 for error in model.summary.coefficientStandardErrors]
+        found = list(zip(FACTORS, model.coefficients.toArray().tolist(), errors))
+    fitted = spark.createDataFrame(found, "factor string, b double, error double")
+    return fitted.select(
+        "factor", F.exp("b").alias("odds_ratio"), F.exp(F.expr("b - 1.96 * error")).alias("low"), F.exp(F.expr("b + 1.96 * error")).alias("high")
+    )
 
 
 def survival_odds_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
