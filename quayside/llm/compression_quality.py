@@ -50,8 +50,7 @@ CHUNK_BYTES = 512
 COMPRESSIBLE_CHUNKS = 3
 #: Added to the highest ratio where most bytes belong to characters outside ASCII.
 SCRIPT_ROOM = 0.25
-#: Good labelled texts that limits are learned from, at most, and the fewest for one limit.
-LABELLED_TEXTS = 50_000
+#: The fewest good labelled texts for one limit.
 FEWEST_TEXTS = 20
 #: How far below the good texts' middle ratio a limit lies, in standard deviations.
 DEVIATIONS = 5.0
@@ -136,14 +135,20 @@ def measure(text: bytes, packer: zstandard.ZstdCompressor, lowest: dict[int, flo
     )
 
 
-def learn_limits(docs: DataFrame, labels: DataFrame, most: int = LABELLED_TEXTS) -> Limits:
+def middle_of(values: np.ndarray, counts: np.ndarray) -> float:
+    """The median of ``values`` that occur ``counts`` times each."""
+    order = np.argsort(values)
+    ends = np.cumsum(counts[order])
+    return float(values[order][np.searchsorted(ends, [(ends[-1] - 1) // 2, ends[-1] // 2], side="right")].mean())
+
+
+def learn_limits(docs: DataFrame, labels: DataFrame) -> Limits:
     """Lowest ratios from texts whose ``quality`` is 1 in ``labels`` (doc_id, quality) and that pass the plain rules.
 
-    Of more than ``most`` labelled texts, those with the smallest hashes of their ids are used.
-    Texts labelled both ways are left out.
+    All such texts count. Their ratios are counted to four digits, so what reaches the
+    driver does not grow with the texts. Texts labelled both ways are left out.
     """
-    good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    good = good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
 
     def run(batch: pa.RecordBatch) -> dict:
         packer = zstandard.ZstdCompressor(level=3)
@@ -156,15 +161,17 @@ def learn_limits(docs: DataFrame, labels: DataFrame, most: int = LABELLED_TEXTS)
     kind = docs.schema["doc_id"].dataType.simpleString()
     # Repeated ids are dropped after measuring, so that no text is shuffled.
     measured = map_batches(texts, run, f"doc_id {kind}, lang string, size int, ratio double").where("ratio is not null")
+    counted = measured.dropDuplicates(["doc_id"]).groupBy("lang", "size", F.round("ratio", 4).alias("ratio")).count()
     ratios: dict = {}
-    for row in measured.dropDuplicates(["doc_id"]).toArrow().to_pylist():
-        ratios.setdefault((row["lang"], row["size"]), []).append(row["ratio"])
+    for row in counted.toArrow().to_pylist():
+        ratios.setdefault((row["lang"], row["size"]), []).append((row["ratio"], row["count"]))
     limits: Limits = {}
     for (lang, size), found in ratios.items():
-        if len(found) >= FEWEST_TEXTS:
-            middle = float(np.median(found))
+        values, counts = np.array([v for v, _ in found]), np.array([n for _, n in found])
+        if counts.sum() >= FEWEST_TEXTS:
+            middle = middle_of(values, counts)
             # The median distance from the middle, as a standard deviation: a few odd texts do not move the limit.
-            deviation = 1.4826 * float(np.median(np.abs(np.array(found) - middle)))
+            deviation = 1.4826 * middle_of(np.abs(values - middle), counts)
             limits.setdefault(lang, {})[size] = middle - DEVIATIONS * deviation
     return limits
 

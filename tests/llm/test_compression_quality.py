@@ -3,9 +3,10 @@ import base64
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from quayside.llm.compression_quality import keep_good_documents, learn_limits, score_documents
+from quayside.llm.compression_quality import keep_good_documents, learn_limits, middle_of, score_documents
 from tests.llm.rows import ODD_TEXTS, documents, plain_words, prose
 
 
@@ -86,3 +87,15 @@ def test_limits_learned_from_good_texts_find_symbol_strewn_ones(spark):
     assert {r["doc_id"] for r in keep_good_documents(docs, limits=limits).collect()} == set(range(90))
     assert learn_limits(docs, labels.limit(0)) == {} and learn_limits(docs.limit(0), labels) == {}
     assert keep_good_documents(docs.withColumn("lang", F.lit(None).cast("string")), limits=limits).count() == 100
+
+
+def test_limits_are_learned_from_every_good_text(spark):
+    # Made up: 50,100 short good texts, in languages that each have just enough.
+    text = prose(random.Random(6), 12)
+    docs = spark.range(50_100).selectExpr("id AS doc_id", f"'{text}' AS text", "string(id div 20) AS lang")
+    assert len(learn_limits(docs, docs.selectExpr("doc_id", "1 AS quality"))) == 2_505
+
+
+def test_middle_of_counted_values():
+    values, counts = np.array([0.5, 0.1, 0.3]), np.array([3, 2, 1])
+    assert middle_of(values, counts) == np.median(np.repeat(values, counts))
