@@ -100,3 +100,18 @@ def test_stage_csv_round_trip_keeps_text_exactly(spark, scratch):
     got = {r["k"]: r for r in read_csv(spark, f"{scratch}/out", "k string, t string, v double").collect()}
     assert got["b"]["t"] == "" and got["c"]["t"] is None and got["d"]["t"] == "two\nlines"
     assert got["c"]["v"] != got["c"]["v"]
+
+
+def test_staged_records_are_not_shuffled_to_find_their_headers(spark, tmp_path):
+    # Made up: two files, with joins set as for tables too large to broadcast.
+    lines = spark.createDataFrame([(f, n, t) for f in (1, 2) for n, t in ((1, STANDARD_HEADER), (2, "1,0,3,A,male,30,0,0,T,8,,S"))], "file_id long, line_no int, line string")
+    landing, before = str(tmp_path / "landing"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    stage_manifest_files(lines, landing)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        staged = read_staged_manifests(spark, landing, nonstandard_headers(lines), lines.select("file_id"))
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert staged.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
