@@ -38,7 +38,7 @@ from quayside.plans.warehouse import (
     table_inventory,
 )
 from quayside.plans.workspace import Workspace
-from quayside.sources.landing import CSV_READ_OPTIONS, header_names_all_columns, read_csv, read_staged_manifests, stage_csv, stage_manifest_files
+from quayside.sources.landing import CSV_READ_OPTIONS, few_listing_tasks, header_names_all_columns, read_csv, read_staged_manifests, stage_csv, stage_manifest_files
 from quayside.sources.manifests import LISTED_RECORDS_SQL, duckdb_csv_fields, header_lines, nonstandard_headers
 from quayside.sources.roster import people_rows
 from quayside.sources.tables import read_table
@@ -81,9 +81,9 @@ def misheaded_files(lines: DataFrame) -> DataFrame:
 
 def missing_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """Inventory files with no staged folder (the listing is read, not the file contents)."""
-    present = spark.read.format("binaryFile").option("basePath", folder).load(folder).select(
-        F.col("file_id").cast("bigint").alias("file_id")
-    ).distinct()
+    with few_listing_tasks(spark):
+        staged = spark.read.format("binaryFile").option("basePath", folder).load(folder)
+    present = staged.select(F.col("file_id").cast("bigint").alias("file_id")).distinct()
     return files.select("file_id").join(present, "file_id", "left_anti")
 
 

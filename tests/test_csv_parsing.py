@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from quayside import MANIFEST_COLUMNS, STANDARD_HEADER
 from quayside.functions.csvtext import with_csv_fields
 from quayside.sources.landing import (
+    few_listing_tasks,
     read_csv,
     read_manifest_csv,
     read_staged_manifests,
@@ -115,3 +116,11 @@ def test_staged_records_are_not_shuffled_to_find_their_headers(spark, tmp_path):
         assert staged.count() == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_listing_tasks_are_few_only_while_reads_are_set_up(spark):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    with few_listing_tasks(spark):
+        assert int(spark.conf.get(setting)) <= 64
+    assert spark.conf.get(setting) == before
