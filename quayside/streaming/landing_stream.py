@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.cleaning import CLEAN_COLUMNS, clean_passengers
-from quayside.sources.landing import read_manifest_csv
+from quayside.sources.landing import LISTING_SETTING, LISTING_TASKS, read_manifest_csv
 
 LANDING_PARTITIONS = "file_id bigint, chunk int"
 BATCH_COLUMN = "batch_id"
 
 
-def landed_file_stream(spark: SparkSession, landing: str, *, max_files_per_trigger: int = 1000) -> DataFrame:
-    """The paths of files as they land; what they hold is read batch by batch, under their own headers."""
+def landed_file_stream(
+    spark: SparkSession, landing: str, *, max_files_per_trigger: int = 1000, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """The paths of files as they land; what they hold is read batch by batch, under their own headers.
+
+    ``max_bytes_per_trigger``, if given, bounds a batch by the size of its files instead of their number.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_bytes_per_trigger is None else ("maxBytesPerTrigger", max_bytes_per_trigger)
     return (
         spark.readStream.format("binaryFile")
         .schema(f"path string, modificationTime timestamp, length long, content binary, {LANDING_PARTITIONS}")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option(limit[0], str(limit[1]))
         .load(landing)
         .select("path")
     )
@@ -41,6 +47,7 @@ def start_landing_stream(
     *,
     available_now: bool = True,
     max_files_per_trigger: int = 1000,
+    max_bytes_per_trigger: int | None = None,
     name: str | None = None,
     sep: str = ",",
 ) -> StreamingQuery:
@@ -48,23 +55,37 @@ def start_landing_stream(
 
     ``write_batch(records, batch_id)`` gets file_id plus the twelve raw columns. Files may
     have further columns, or use another separator than a comma.
-    With ``available_now`` the stream processes what has landed and stops.
+    With ``available_now`` the stream processes what has landed and stops. Every batch
+    takes some seconds of its own, so where many small files land, ``max_bytes_per_trigger``
+    serves better than a number of files.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in batch.toLocalIterator()]  # no more than max_files_per_trigger
+        paths = [r["path"] for r in batch.toLocalIterator()]  # no more than a batch may hold
         records = read_manifest_csv(batch.sparkSession, paths, base_path=landing, partition_columns=LANDING_PARTITIONS, sep=sep)
         write_batch(records.drop("header", "chunk"), batch_id)
 
-    writer = landed_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(
-        handle
-    ).option("checkpointLocation", checkpoint)
+    stream = landed_file_stream(
+        _listing_session(spark), landing, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger
+    )
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _listing_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream, which lists the landing folder again and again.
+
+    It lists in few tasks, and leaves out on which hosts each small file lies.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(LISTING_SETTING, str(min(int(spark.conf.get(LISTING_SETTING)), LISTING_TASKS)))
+    session.conf.set("spark.sql.sources.ignoreDataLocality", "true")
+    return session
+
+
 def batch_folder_writer(table_dir: str, transform: Callable[[DataFrame], DataFrame], partition_by: tuple[str, ...] = ()):
     """A writer that puts batch ``n`` in ``<table_dir>/batch_id=<n>``, replacing that folder."""
 

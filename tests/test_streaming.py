@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from quayside import STANDARD_HEADER
-from quayside.sources.landing import read_manifest_csv, stage_text_files
+from quayside.sources.landing import LISTING_SETTING, LISTING_TASKS, read_manifest_csv, stage_text_files
 from quayside.streaming.berth_alerts import berth_alerts, start_berth_alerts
 from quayside.streaming.hourly_counts import current_hourly_counts, start_hourly_counts
 from quayside.streaming.landing_stream import (
@@ -108,6 +108,28 @@ def test_wider_files_with_another_separator_stream_like_in_batch(spark):
     assert sorted(map(tuple, batch.collect()), key=lambda r: r[1]) == got
 
 
+def test_many_small_files_make_one_batch_by_bytes(spark):
+    ws = Workspace(spark, "byte_batches")
+    for wave in _waves(spark):
+        stage_text_files(wave, ws.path("landing"), header=True, mode="append")
+    for limit, batches in ((10**6, 1), (1, 3)):
+        seen = []
+        start_landing_stream(
+            spark, ws.path("landing"), ws.path(f"ckpt{limit}"), lambda records, _: seen.append(records.count()), max_bytes_per_trigger=limit
+        ).awaitTermination()
+        assert sum(seen) == 5 and len(seen) == batches
+
+
+def test_streams_list_the_landing_folder_in_few_tasks(spark):
+    ws = Workspace(spark, "few_tasks")
+    stage_text_files(_waves(spark)[0], ws.path("landing"), header=True)
+    before, seen = spark.conf.get(LISTING_SETTING), []
+    start_landing_stream(
+        spark, ws.path("landing"), ws.path("ckpt"), lambda records, _: seen.append(records.sparkSession.conf.get(LISTING_SETTING))
+    ).awaitTermination()
+    assert [int(n) for n in seen] == [LISTING_TASKS] and spark.conf.get(LISTING_SETTING) == before
+
+
 def _passengers(spark, file_id, ids):
     return _lines(spark, file_id, "PassengerId,Name", [f"{i},A" for i in ids])
 
