@@ -41,7 +41,8 @@ def start_berth_alerts(
         seen = records.select("file_id", F.trim("PassengerId").alias("passenger")).where("passenger <> ''")
         seen = seen.join(files.select("file_id", "voyage_id", "landed_at"), "file_id").join(alerts, "voyage_id", "left_anti")
         new = seen.groupBy("voyage_id", "passenger").agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
-        new = new.join(known, ["voyage_id", "passenger"], "left_anti").select("voyage_id", "passenger", "first.*")
+        # Known passengers grow without bound, so they are never broadcast.
+        new = new.join(known.hint("merge"), ["voyage_id", "passenger"], "left_anti").select("voyage_id", "passenger", "first.*")
         new.write.mode("overwrite").parquet(f"{known_dir}/{BATCH_COLUMN}={batch_id}")
 
         new = _table(spark, known_dir, KNOWN).where(F.col(BATCH_COLUMN) == batch_id)
