@@ -15,10 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside import MANIFEST_COLUMNS
 from quayside.operators.dedup import latest_per_key
-from quayside.streaming.landing_stream import BATCH_COLUMN
+from quayside.streaming.landing_stream import BATCH_COLUMN, session_with
 
 WATERMARK = "30 days"
 WINDOW = "1 hour"
+#: The state has a row for each hour and class within the watermark, which needs few partitions.
+STATE_PARTITIONS = 16
 RAW_SCHEMA = "file_id bigint, " + ", ".join(f"{c} string" for c in MANIFEST_COLUMNS) + f", {BATCH_COLUMN} bigint"
 
 
@@ -32,6 +34,9 @@ def start_hourly_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count streamed records per (landing hour, Pclass) with a 30-day watermark."""
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), STATE_PARTITIONS)
+    # Windows behind the watermark are dropped with the next records, not in a batch of their own.
+    spark = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
     records = spark.readStream.schema(RAW_SCHEMA).parquet(bronze_dir)
     timed = records.join(files.select("file_id", "landed_at"), "file_id")
     counts = (

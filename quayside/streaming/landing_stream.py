@@ -80,9 +80,15 @@ def _listing_session(spark: SparkSession) -> SparkSession:
 
     It lists in few tasks, and leaves out on which hosts each small file lies.
     """
+    tasks = min(int(spark.conf.get(LISTING_SETTING)), LISTING_TASKS)
+    return session_with(spark, {LISTING_SETTING: str(tasks), "spark.sql.sources.ignoreDataLocality": "true"})
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session with some settings of its own, for a single stream."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    session.conf.set(LISTING_SETTING, str(min(int(spark.conf.get(LISTING_SETTING)), LISTING_TASKS)))
-    session.conf.set("spark.sql.sources.ignoreDataLocality", "true")
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 

@@ -3,13 +3,15 @@
 from pyspark.sql import functions as F
 
 from quayside import STANDARD_HEADER
+from quayside.sources.bundles import stage_manifest_bundles
 from quayside.sources.landing import LISTING_SETTING, LISTING_TASKS, read_manifest_csv, stage_text_files
 from quayside.streaming.berth_alerts import berth_alerts, start_berth_alerts
-from quayside.streaming.hourly_counts import current_hourly_counts, start_hourly_counts
+from quayside.streaming.hourly_counts import STATE_PARTITIONS, current_hourly_counts, start_hourly_counts
 from quayside.streaming.landing_stream import (
     clean_ingest_writer,
     raw_records_writer,
     read_ingested_passengers,
+    session_with,
     start_landing_stream,
 )
 from quayside.plans.workspace import Workspace
@@ -78,6 +80,30 @@ def test_hourly_counts_equal_the_batch_count(spark):
         ("2024-01-01 10:00:00", "3", 1),
         ("2024-01-03 08:00:00", "2", 2),
     ]
+    # Each wave takes a single batch.
+    assert {f.split("/batch_id=")[1].split("/")[0] for f in spark.read.parquet(updates).inputFiles()} == {"0", "1", "2"}
+
+
+def test_hourly_counts_keep_their_state_in_few_partitions(spark):
+    ws = Workspace(spark, "few_states")
+    files = spark.createDataFrame([(1, "2024-01-01 10:05:00")], "file_id bigint, at string").select("file_id", F.to_timestamp("at").alias("landed_at"))
+    stage_text_files(_waves(spark)[0], ws.path("landing"), header=True)
+    start_landing_stream(spark, ws.path("landing"), ws.path("ck1"), raw_records_writer(ws.path("bronze"))).awaitTermination()
+    many = session_with(spark, {"spark.sql.shuffle.partitions": "40"})
+    start_hourly_counts(many, ws.path("bronze"), files, ws.path("updates"), ws.path("ck2")).awaitTermination()
+    states = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(ws.path("ck2", "state", "0"))
+    found = {r["path"].split("/state/0/")[1].split("/")[0] for r in states.select("path").collect()} - {"_metadata"}
+    assert len(found) == STATE_PARTITIONS
+
+
+def test_streams_read_bundles_like_single_files(spark):
+    ws = Workspace(spark, "bundle_stream")
+    for wave in _waves(spark):
+        stage_manifest_bundles(wave.union(wave.withColumn("file_id", F.col("file_id") + 10)), ws.path("landing"), mode="append")
+        start_landing_stream(spark, ws.path("landing"), ws.path("ckpt"), raw_records_writer(ws.path("raw"))).awaitTermination()
+    got = sorted((r["file_id"], r["PassengerId"], r["Name"]) for r in spark.read.parquet(ws.path("raw")).collect())
+    one = [(1, "1", "A, Mrs. B"), (1, "2", "C, Mr. D"), (2, "3", "E, Miss. F"), (3, "4", "G, Mr. H"), (3, "4", "G, Mr. H")]
+    assert got == one + [(file_id + 10, *rest) for file_id, *rest in one]
 
 
 def test_replayed_raw_batch_keeps_its_files(spark):
