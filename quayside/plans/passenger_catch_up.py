@@ -17,7 +17,8 @@ from quayside.plans.passenger_etl import first_class_sex_counts, manifest_inputs
 from quayside.plans.table_jobs import CLEAN_DDL
 from quayside.plans.warehouse import create_table, qualified, split_name
 from quayside.plans.workspace import Workspace
-from quayside.sources.landing import read_manifest_csv, stage_manifest_files
+from quayside.sources.bundles import stage_manifest_bundles
+from quayside.sources.landing import read_manifest_csv
 from quayside.sources.manifests import LISTED_RECORDS_SQL
 
 PARTITIONS = ["load", "Pclass"]
@@ -42,7 +43,7 @@ def catch_up(lines: DataFrame, files: DataFrame, table: str, landing: str, until
     new = new.select("file_id").distinct().join(spark.table(loads), "file_id", "left_anti")
 
     folder = f"{landing.rstrip('/')}/load={number}"
-    stage_manifest_files(lines.join(new, "file_id", "left_semi"), folder)
+    stage_manifest_bundles(lines.join(new, "file_id", "left_semi"), folder)
     rows = clean_passengers(read_manifest_csv(spark, [folder], base_path=folder))
     stored = [c for c in CLEAN_COLUMNS if c != "Pclass"]
     rows.hint("rebalance", "Pclass").select(*stored, "Pclass").createOrReplaceTempView("new_passengers")

@@ -44,6 +44,17 @@ def test_runs_add_only_new_files_and_recover(spark, monkeypatch):
     assert [r["count"] for r in pc.first_class_report(spark, table).collect()] == [3]
 
 
+def test_small_files_are_staged_together(spark):
+    ws = Workspace(spark, "small_files")
+    ws.ensure_namespace()
+    lines = _file(spark, 1, "1")
+    lines = lines.crossJoin(spark.range(40)).select((F.col("id") + 1).alias("file_id"), "voyage_id", "line_no", "line")
+    files = lines.select("file_id", F.current_timestamp().alias("landed_at")).distinct()
+    pc.catch_up(lines, files, ws.table("t"), ws.path("landing"))
+    assert spark.table(ws.table("t")).count() == 40
+    assert len(spark.read.text(ws.path("landing")).inputFiles()) == 1
+
+
 def test_yearly_runs_match_sql(spark, sf001):
     got = sorted(map(tuple, pc.passenger_table_catch_up(spark, sf001).collect()))
     assert got == sorted(map(tuple, duckdb_rows(sf001, pc.PASSENGER_TABLE_CATCH_UP_SQL)))
